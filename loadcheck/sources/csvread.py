@@ -99,19 +99,21 @@ def source_exists(lines: DataFrame) -> bool:
     return bool(lines.select(F.lit(1)).limit(1).collect())
 
 
-def landed_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+def landed_records(lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] = ()) -> DataFrame:
     """One row per CSV record of landed lines.
 
-    Columns ``feed, file_name, line_no`` (first line of the record), ``text`` and
-    ``open_quote``.  Line by line, each non-empty line is a record.  With multi-line
-    records, a line that starts inside an open quote continues the record before it:
-    the quote state at the start of a line is the parity of structural quotes on the
-    lines before it in the file, a running sum over a window per file.  The lines of a
-    record are then joined with ``\\n``.  The first line (record) of each file is
+    Columns ``carry`` (kept as they are; a line may appear once per value of them, e.g.
+    once per load reading it), ``feed, file_name, line_no`` (first line of the record),
+    ``text`` and ``open_quote``.  Line by line, each non-empty line is a record.  With
+    multi-line records, a line that starts inside an open quote continues the record
+    before it: the quote state at the start of a line is the parity of structural quotes
+    on the lines before it in the file, a running sum over a window per file.  The lines
+    of a record are then joined with ``\\n``.  The first line (record) of each file is
     skipped when the dialect has a header; empty lines are skipped.
     """
+    carry = list(carry)
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    base = lines.select("feed", "file_name", "line_no", text.alias("text"))
+    base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
     quotes = quote_count(F.col("text"), dialect.sep)
     if not dialect.multiline:
         records = base
@@ -119,7 +121,7 @@ def landed_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
             records = records.where(F.col("line_no") != 1)
         return records.where(F.col("text") != "").withColumn("open_quote", quotes % 2 == 1)
 
-    per_file = Window.partitionBy("feed", "file_name").orderBy("line_no")
+    per_file = Window.partitionBy(*carry, "feed", "file_name").orderBy("line_no")
     marked = base.withColumn("q", quotes).withColumn(
         "inside",
         F.coalesce(F.sum("q").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1,
@@ -130,9 +132,9 @@ def landed_records(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
             per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    # The hash partitioning of the window on (feed, file_name) already satisfies this
-    # grouping, so it adds no shuffle.  A group is one record: a few lines.
-    records = marked.groupBy("feed", "file_name", "record_no").agg(
+    # The hash partitioning of the window on the file already satisfies this grouping,
+    # so it adds no shuffle.  A group is one record: a few lines.
+    records = marked.groupBy(*carry, "feed", "file_name", "record_no").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]),
             "\n",
@@ -163,9 +165,13 @@ def _typed(raw: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFra
     )
 
 
-def parse_records(records: DataFrame, schema: T.StructType, dialect: CsvDialect) -> DataFrame:
-    """Records (``text`` column) parsed into ``schema`` with metadata columns."""
+def parse_records(
+    records: DataFrame, schema: T.StructType, dialect: CsvDialect, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Records (``text`` column) parsed into ``schema`` with metadata and ``carry`` columns."""
+    carry = list(carry)
     parsed = records.select(
+        *carry,
         F.col("feed").alias(FEED),
         F.col("file_name").alias(FILE),
         F.col("line_no").alias(LINE_NO),
@@ -176,8 +182,8 @@ def parse_records(records: DataFrame, schema: T.StructType, dialect: CsvDialect)
             _string_schema_ddl(len(schema.fields)),
             {"sep": dialect.sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
         ).alias("r"),
-    ).select(FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE, "r.*")
-    return _typed(parsed, schema, [FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE])
+    ).select(*carry, FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE, "r.*")
+    return _typed(parsed, schema, [*carry, FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE])
 
 
 def malformed(frame: DataFrame) -> Column:

@@ -162,8 +162,13 @@ class Warehouse:
             f"TBLPROPERTIES ({self._table_properties(declaration.name, declaration.column_names, declaration.required)})"
         )
 
-    def create_from(self, name: str, batch: DataFrame, partition_columns: Sequence[str] = ()) -> int:
-        """Create a destination holding ``batch``, with the batch's columns; returns its rows."""
+    def create_from(
+        self, name: str, batch: DataFrame, partition_columns: Sequence[str] = (), count: bool = False
+    ) -> int | None:
+        """Create a destination holding ``batch``, with the batch's columns.
+
+        Returns its row count when ``count`` is set (one more pass), else None.
+        """
         self._ensure_database(name)
         writer = batch.write.format("parquet").mode("errorifexists")
         if partition_columns:
@@ -173,7 +178,7 @@ class Warehouse:
             f"ALTER TABLE {self.identifier(name)} SET TBLPROPERTIES "
             f"({self._table_properties(name, batch.columns, [])})"
         )
-        return self.spark.table(self.identifier(name)).count()
+        return self.spark.table(self.identifier(name)).count() if count else None
 
     def drop(self, name: str) -> None:
         """Drop a destination and its stored rows."""
@@ -203,9 +208,23 @@ class Warehouse:
                 cols.append(F.col(quote_name(src)).cast(field.dataType).alias(field.name))
         return batch.select(*cols)
 
-    def _insert(self, name: str, batch: DataFrame, overwrite: bool) -> None:
+    def insert(self, name: str, batch: DataFrame, overwrite: bool = False, partitions_only: bool = False) -> None:
+        """Insert a checked batch by column name (no required-column check here).
+
+        With ``overwrite``, every stored row is replaced; with ``partitions_only`` as well,
+        only the partitions the batch holds are (dynamic partition overwrite).
+        """
         aligned = self.align(name, batch)
-        aligned.write.option("partitionOverwriteMode", "static").insertInto(self.identifier(name), overwrite=overwrite)
+        # The batch's own session plans the write (inside a streaming micro-batch it is
+        # not the warehouse's session), so the mode is set there.
+        conf = aligned.sparkSession.conf
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = conf.get(key)
+        conf.set(key, "dynamic" if partitions_only else "static")
+        try:
+            aligned.write.insertInto(self.identifier(name), overwrite=overwrite)
+        finally:
+            conf.set(key, previous)
 
     def write(
         self,
@@ -226,14 +245,14 @@ class Warehouse:
         if not exists:
             if save_mode in ("append", "overwrite"):
                 return WriteOutcome(MISSING_TARGET, detail=f"destination {name!r} does not exist")
-            rows = self.create_from(name, batch, partition_columns or ())
+            rows = self.create_from(name, batch, partition_columns or (), count=True)
             return WriteOutcome(WRITTEN, rows_written=rows, batch_rows=rows)
         if partition_columns is not None and list(partition_columns) != self.partition_columns(name):
             return WriteOutcome(FAILED, detail="partition columns differ from the declaration")
         rows, nulls = batch_stats(batch, self.required(name))
         if nulls:
             return WriteOutcome(REJECTED, batch_rows=rows, null_required=nulls, detail="null in a required column")
-        self._insert(name, batch, overwrite=save_mode == "overwrite")
+        self.insert(name, batch, overwrite=save_mode == "overwrite")
         return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
 
     def replace_rows(self, name: str, batch: DataFrame, column: str, value: str) -> WriteOutcome:
@@ -253,7 +272,7 @@ class Warehouse:
         self._ensure_database(staging)
         content.write.format("parquet").saveAsTable(self.identifier(staging))
         try:
-            self._insert(name, self.spark.table(self.identifier(staging)), overwrite=True)
+            self.insert(name, self.spark.table(self.identifier(staging)), overwrite=True)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(staging)}")
         return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
