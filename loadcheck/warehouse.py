@@ -190,6 +190,9 @@ class Warehouse:
         """Every stored row, in declared column order."""
         if not self.exists(name):
             raise LookupError(f"destination {name!r} does not exist")
+        # Writes from another session (a streaming micro-batch runs in its own) leave this
+        # session's cached file listing stale; list the table's files again.
+        self.spark.catalog.refreshTable(self.identifier(name))
         table = self.spark.table(self.identifier(name))
         return table.select(*[quote_name(c) for c in self.columns(name)])
 
