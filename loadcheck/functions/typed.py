@@ -37,30 +37,52 @@ def decimal_pattern(scale: int) -> str:
     return r"^-?[0-9]+(\.[0-9]{1," + str(scale) + r"})?$"
 
 
-def parse_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """(value, fits) for one raw text field.
+def sql_string(text: str) -> str:
+    """A SQL string literal holding ``text`` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _pattern(data_type: T.DataType) -> str | None:
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return INTEGER
+    if isinstance(data_type, T.DecimalType):
+        return decimal_pattern(data_type.scale)
+    if isinstance(data_type, T.DateType):
+        return DATE
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return TIMESTAMP
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return FLOATING
+    return None
+
+
+def parse_field_sql(raw: str, data_type: T.DataType) -> tuple[str, str]:
+    """(value, fits) as SQL expressions over the raw text expression ``raw``.
 
-    ``fits`` is true when the field is null (empty) or its text has the accepted
-    form and converts; ``value`` is null whenever ``fits`` is false.
+    ``fits`` is true when the field is null (empty) or its text has the accepted form
+    and converts; ``value`` is null whenever ``fits`` is false.  Plain SQL text keeps
+    plan building cheap when many columns of many schemas are parsed at once.
     """
+    if isinstance(data_type, T.StringType):
+        return raw, "true"
+    if isinstance(data_type, T.BooleanType):
+        ok = f"({raw} RLIKE {sql_string(BOOLEAN)})"
+        return f"(CASE WHEN {ok} THEN lower({raw}) = 'true' END)", f"({raw} IS NULL OR {ok})"
+    pattern = _pattern(data_type)
+    cast = f"try_cast({raw} AS {data_type.simpleString()})"
+    value = cast if pattern is None else f"(CASE WHEN {raw} RLIKE {sql_string(pattern)} THEN {cast} END)"
+    return value, f"({raw} IS NULL OR {value} IS NOT NULL)"
+
+
+def parse_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
+    """(value, fits) for one raw text field, as Columns; the same rules as the SQL form."""
     if isinstance(data_type, T.StringType):
         return raw, F.lit(True)
     if isinstance(data_type, T.BooleanType):
         ok = raw.rlike(BOOLEAN)
-        value = F.when(ok, F.lower(raw) == F.lit("true"))
-        return value, raw.isNull() | ok
-    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        pattern = INTEGER
-    elif isinstance(data_type, T.DecimalType):
-        pattern = decimal_pattern(data_type.scale)
-    elif isinstance(data_type, T.DateType):
-        pattern = DATE
-    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        pattern = TIMESTAMP
-    elif isinstance(data_type, (T.FloatType, T.DoubleType)):
-        pattern = FLOATING
-    else:
-        converted = raw.try_cast(data_type)
-        return converted, raw.isNull() | converted.isNotNull()
-    converted = F.when(raw.rlike(pattern), raw.try_cast(data_type))
+        return F.when(ok, F.lower(raw) == F.lit("true")), raw.isNull() | ok
+    pattern = _pattern(data_type)
+    converted = raw.try_cast(data_type)
+    if pattern is not None:
+        converted = F.when(raw.rlike(pattern), converted)
     return converted, raw.isNull() | converted.isNotNull()

@@ -51,6 +51,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.snapshot import generate_snapshot_id
 from loadcheck.functions.text import quote_name
+from loadcheck.functions.typed import sql_string
 from loadcheck.sources import csvread
 from loadcheck.sources.declarations import Declaration, lookup_all
 from loadcheck.sources.options import DROPMALFORMED, FAILFAST, CsvDialect, resolve_dialect
@@ -68,6 +69,7 @@ OUTCOME_SCHEMA = "load_id BIGINT, status STRING, rows_written BIGINT"
 _KEPT = "_lc_kept"
 _BAD = "_lc_bad"
 _NULL_REQUIRED = "_lc_null_required"
+_FAILFAST = "_lc_failfast"
 _LOAD = "load_id"
 
 
@@ -81,15 +83,6 @@ class LoadContext:
     lines: DataFrame
 
 
-@dataclass(frozen=True)
-class _Plan:
-    """Per-request facts known before reading, for one dialect/schema combination."""
-
-    dialect: CsvDialect
-    target: str
-    exclude: tuple[str, ...]
-
-
 def _mode_column(mode: F.Column) -> F.Column:
     m = F.lower(F.trim(mode))
     return (
@@ -141,53 +134,81 @@ def _source_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _matched_lines(lines: DataFrame, requests: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Lines of every request's source, once per request (two equi-joins, unioned)."""
-    ln = lines.select("feed", "file_name", "line_no", "line")
+def _request_files(lines: DataFrame, requests: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row per (request, landed file) it reads: ``carry`` columns, feed, file_name.
+
+    Folder paths are expanded against the list of landed files first (a small table, one
+    row per file), so the join with the lines runs on (feed, file_name), a key with many
+    values and bounded groups, instead of on the feed alone, where one hot feed would put
+    a large share of all lines into one task.  A request reading no file is missing its
+    source.
+    """
+    files = lines.select("feed", "file_name").distinct()
     req = requests.select(*carry, "_lc_path", "_lc_folder_only", "_lc_dir", "_lc_base")
-    folders = ln.join(req.select(*carry, F.col("_lc_path").alias("feed")), "feed")
-    files = ln.join(
-        req.where(~F.col("_lc_folder_only")).select(
-            *carry, F.col("_lc_dir").alias("feed"), F.col("_lc_base").alias("file_name")
-        ),
-        ["feed", "file_name"],
+    by_folder = req.join(files, req["_lc_path"] == files["feed"]).select(*carry, "feed", "file_name")
+    by_file = (
+        req.where(~F.col("_lc_folder_only"))
+        .join(files, (req["_lc_dir"] == files["feed"]) & (req["_lc_base"] == files["file_name"]))
+        .select(*carry, "feed", "file_name")
     )
-    return folders.unionByName(files)
+    return by_folder.unionByName(by_file)
 
 
-def _source_exists(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """load_id of requests whose source path names a landed file or a feed."""
-    files = lines.select("feed", "file_name").distinct()
-    feeds = files.select("feed").distinct()
-    req = requests.select(_LOAD, "_lc_path", "_lc_folder_only", "_lc_dir", "_lc_base")
-    by_feed = req.join(feeds, req["_lc_path"] == feeds["feed"], "left_semi").select(_LOAD)
-    by_file = req.where(~F.col("_lc_folder_only")).join(
-        files, (req["_lc_dir"] == files["feed"]) & (req["_lc_base"] == files["file_name"]), "left_semi"
-    ).select(_LOAD)
-    return by_feed.unionByName(by_file).distinct().withColumn("_lc_exists", F.lit(True))
+def _matched_lines(lines: DataFrame, request_files: DataFrame) -> DataFrame:
+    """Lines of every request's files, once per request reading them.
 
+    An equi-join on (feed, file_name); when the request side is small, adaptive execution
+    turns it into a broadcast join at run time, so the lines are not shuffled at all.
+    """
+    return lines.select("feed", "file_name", "line_no", "line").join(request_files, ["feed", "file_name"])
 
-def _typed_batch(
-    matched: DataFrame, plan: _Plan, declaration: Declaration, carry: Sequence[str]
-) -> DataFrame:
-    """Parsed, stamped and flagged rows of the requests sharing one plan, in the
-    destination's declared columns."""
-    schema = declaration.schema(plan.exclude)
-    records = csvread.landed_records(matched, plan.dialect, carry=carry)
-    parsed = csvread.parse_records(records, schema, plan.dialect, carry=carry)
+
+def _typed_batch(parsed: DataFrame, declaration: Declaration, schema, carry: Sequence[str]) -> DataFrame:
+    """Stamped and flagged rows in the destination's declared columns (one SQL projection).
+
+    ``parsed`` holds the records of requests sharing one separator, record mode and read
+    schema; header and parse mode are per request, in the carried columns.
+    """
     read = set(schema.fieldNames())
     cols = []
     for c in declaration.columns:
-        base = F.col(quote_name(c.name)) if c.name in read else F.lit(None)
-        stamped = F.when(F.col("_lc_stamp_column") == F.lit(c.name), F.col("_lc_stamp_value")).otherwise(base)
-        cols.append(stamped.cast(c.spark_type()).alias(c.name))
-    bad = csvread.malformed(parsed)
-    kept = ~bad if plan.dialect.mode == DROPMALFORMED else F.lit(True)
-    out = parsed.select(*carry, *cols, bad.alias(_BAD), kept.alias(_KEPT))
-    nulls = F.lit(False)
-    for c in declaration.required:
-        nulls = nulls | F.col(quote_name(c)).isNull()
-    return out.withColumn(_NULL_REQUIRED, nulls)
+        base = quote_name(c.name) if c.name in read else "NULL"
+        type_sql = c.spark_type().simpleString()
+        cols.append(
+            f"CAST(CASE WHEN _lc_stamp_column = {sql_string(c.name)} THEN _lc_stamp_value ELSE {base} END "
+            f"AS {type_sql}) AS {quote_name(c.name)}"
+        )
+    bad = f"(NOT {csvread.FIELD_COUNT_OK} OR NOT {csvread.VALUES_OK} OR {csvread.OPEN_QUOTE})"
+    nulls = " OR ".join(f"{quote_name(c)} IS NULL" for c in declaration.required) or "false"
+    out = parsed.selectExpr(
+        *[quote_name(c) for c in carry],
+        *cols,
+        f"{bad} AS {_BAD}",
+        f"NOT ({bad} AND _lc_csv_mode = {sql_string(DROPMALFORMED)}) AS {_KEPT}",
+        f"_lc_csv_mode = {sql_string(FAILFAST)} AS {_FAILFAST}",
+    )
+    return out.selectExpr("*", f"({nulls}) AS {_NULL_REQUIRED}")
+
+
+def _plans(spark: SparkSession, requests: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, tuple[str, ...]]]]:
+    """Dialects and read schemas of the requests to read, from one small collect.
+
+    The distinct (header flag, options, target, excluded columns) combinations are a small
+    vocabulary.  Dialects are resolved on the driver and come back as a table of known,
+    small size; read schemas are returned by key.
+    """
+    rows = (
+        requests.select("_lc_dkey", "_lc_skey", "with_header", "csv_options", "target_table", "exclude_columns")
+        .dropDuplicates(["_lc_dkey", "_lc_skey"])
+        .collect()
+    )
+    dialects, schemas = {}, {}
+    for r in rows:
+        d = resolve_dialect(r.with_header, r.csv_options)
+        dialects[r._lc_dkey] = (r._lc_dkey, d.sep, d.multiline, d.header, d.mode)
+        schemas[r._lc_skey] = (r.target_table, tuple(r.exclude_columns or ()))
+    schema = "_lc_dkey STRING, _lc_sep STRING, _lc_multiline BOOLEAN, _lc_header BOOLEAN, _lc_csv_mode STRING"
+    return spark.createDataFrame(list(dialects.values()), schema), schemas
 
 
 def run_load_requests(
@@ -223,31 +244,40 @@ def run_load_requests(
     )
     req = req.withColumn("_lc_pre", _pre_status(declared))
     to_read = req.where(F.col("_lc_pre").isNull())
-
-    # The small vocabulary of dialects and read schemas among the requests to read.
-    combos = (
-        to_read.select("_lc_dkey", "_lc_skey", "with_header", "csv_options", "target_table", "exclude_columns")
-        .dropDuplicates(["_lc_dkey", "_lc_skey"])
-        .collect()
-    )
-    carry = [_LOAD, "_lc_stamp_column", "_lc_stamp_value"]
-    matched = _matched_lines(ctx.lines, to_read, carry + ["_lc_dkey", "_lc_skey"])
-
-    staged: dict[str, str] = {}
-    failfast_keys: list[str] = []
+    dialects, schemas = _plans(spark, to_read)
+    to_read = to_read.join(F.broadcast(dialects), "_lc_dkey")
+
+    # (request, file) pairs with the request's dialect: small, read several times, so
+    # stored once.  Then the lines of those files, once per request, stored once,
+    # partitioned by parse branch (separator, record mode, read schema), so that each
+    # branch below reads only its own lines.
+    carry = [_LOAD, "_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode"]
+    branch_keys = ["_lc_sep", "_lc_multiline", "_lc_skey"]
+    files_name = f"loadcheck_runs.files_{run}"
+    warehouse.create_from(files_name, _request_files(ctx.lines, to_read, carry + branch_keys))
+    request_files = warehouse.read(files_name).withColumn("_lc_branch", F.xxhash64(*branch_keys))
+    lines_name = f"loadcheck_runs.lines_{run}"
+    warehouse.create_from(lines_name, _matched_lines(ctx.lines, request_files), ["_lc_branch"])
+    matched = warehouse.read(lines_name)
+
+    branches = request_files.select(*branch_keys).distinct().collect()
     per_target: dict[str, list[DataFrame]] = {}
-    for combo in combos:
-        plan = _Plan(
-            resolve_dialect(combo.with_header, combo.csv_options),
-            combo.target_table,
-            tuple(combo.exclude_columns or ()),
+    for b in branches:
+        target, exclude = schemas[b._lc_skey]
+        declaration = declared[target]
+        schema = declaration.schema(exclude)
+        dialect = CsvDialect(sep=b._lc_sep, multiline=b._lc_multiline)
+        branch_id = F.xxhash64(F.lit(b._lc_sep), F.lit(b._lc_multiline), F.lit(b._lc_skey))
+        part = matched.where(F.col("_lc_branch") == branch_id)
+        line_carry = [c for c in carry if c != "_lc_header"]
+        records = csvread.landed_records(part, dialect, carry=line_carry, header_column="_lc_header")
+        parsed = csvread.parse_records(records, schema, dialect, carry=carry)
+        batch = _typed_batch(parsed, declaration, schema, carry)
+        per_target.setdefault(target, []).append(
+            batch.drop("_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode")
         )
-        if plan.dialect.mode == FAILFAST:
-            failfast_keys.append(combo._lc_dkey)
-        part = matched.where((F.col("_lc_dkey") == combo._lc_dkey) & (F.col("_lc_skey") == combo._lc_skey))
-        batch = _typed_batch(part, plan, declared[plan.target], carry)
-        per_target.setdefault(plan.target, []).append(batch.drop("_lc_stamp_column", "_lc_stamp_value"))
 
+    staged: dict[str, str] = {}
     for target, parts in per_target.items():
         union = parts[0]
         for p in parts[1:]:
@@ -257,20 +287,18 @@ def run_load_requests(
         staged[target] = name
 
     # Per-request counts from the staged tables: only the flag columns are read.
-    count_parts = [
-        warehouse.read(name).select(_LOAD, _KEPT, _BAD, _NULL_REQUIRED) for name in staged.values()
-    ]
-    empty_counts = spark.createDataFrame([], f"{_LOAD} BIGINT, n_kept BIGINT, n_bad BIGINT, n_null BIGINT")
-    counts = empty_counts
-    for p in count_parts:
+    counts = spark.createDataFrame([], f"{_LOAD} BIGINT, n_kept BIGINT, n_bad BIGINT, n_null BIGINT, failfast BOOLEAN")
+    for name in staged.values():
+        flags = warehouse.read(name).select(_LOAD, _KEPT, _BAD, _NULL_REQUIRED, _FAILFAST)
         counts = counts.unionByName(
-            p.groupBy(_LOAD).agg(
+            flags.groupBy(_LOAD).agg(
                 F.sum(F.col(_KEPT).cast("long")).alias("n_kept"),
                 F.sum(F.col(_BAD).cast("long")).alias("n_bad"),
                 F.sum((F.col(_KEPT) & F.col(_NULL_REQUIRED)).cast("long")).alias("n_null"),
+                F.max(_FAILFAST).alias("failfast"),
             )
         )
-    exists = _source_exists(ctx.lines, to_read)
+    exists = request_files.select(_LOAD).distinct().withColumn("_lc_exists", F.lit(True))
     outcome = (
         req.join(exists, _LOAD, "left")
         .join(counts, _LOAD, "left")
@@ -283,7 +311,7 @@ def run_load_requests(
             F.coalesce(
                 F.col("_lc_pre"),
                 F.when(F.col("_lc_exists").isNull(), F.lit(FAILED))
-                .when(F.col("_lc_dkey").isin(failfast_keys) & (F.coalesce(F.col("n_bad"), F.lit(0)) > 0), F.lit(FAILED))
+                .when(F.coalesce(F.col("failfast"), F.lit(False)) & (F.coalesce(F.col("n_bad"), F.lit(0)) > 0), F.lit(FAILED))
                 .when(F.coalesce(F.col("n_null"), F.lit(0)) > 0, F.lit(REJECTED))
                 .otherwise(F.lit(LOADED)),
             ).alias("status"),
@@ -305,17 +333,24 @@ def run_load_requests(
 
     # One write per destination, equal to running its loaded requests in order: an
     # overwrite keeps only the batches from the last loaded overwrite on.
+    overwritten = {
+        r.target_table
+        for r in log.where((F.col("status") == LOADED) & (F.col("_lc_mode") == "overwrite"))
+        .select("target_table")
+        .distinct()
+        .collect()
+    }
     for target, name in staged.items():
         loaded = log.where((F.col("target_table") == target) & (F.col("status") == LOADED))
         order = F.struct("requested_at", _LOAD)
         last = F.max(F.when(F.col("_lc_mode") == "overwrite", order)).over(Window.partitionBy("target_table"))
         keep = loaded.withColumn("_lc_last", last).where(F.col("_lc_last").isNull() | (order >= F.col("_lc_last")))
-        replaces = bool(loaded.where(F.col("_lc_mode") == "overwrite").limit(1).collect())
+        replaces = target in overwritten
         rows = warehouse.read(name).join(keep.select(_LOAD), _LOAD, "left_semi").where(F.col(_KEPT))
         batch = rows.select(*[quote_name(c) for c in declared[target].column_names])
         warehouse.insert(target, batch, overwrite=replaces)
 
-    for name in staged.values():
+    for name in [*staged.values(), files_name, lines_name]:
         warehouse.drop(name)
     return log.select(_LOAD, "status", "rows_written")
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcheck.functions.text import quote_name
-from loadcheck.functions.typed import parse_field
+from loadcheck.functions.typed import parse_field_sql
 from loadcheck.sources.options import DROPMALFORMED, FAILFAST, CsvDialect
 
 CORRUPT = "_lc_corrupt"
@@ -99,7 +99,9 @@ def source_exists(lines: DataFrame) -> bool:
     return bool(lines.select(F.lit(1)).limit(1).collect())
 
 
-def landed_records(lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] = ()) -> DataFrame:
+def landed_records(
+    lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] = (), header_column: str | None = None
+) -> DataFrame:
     """One row per CSV record of landed lines.
 
     Columns ``carry`` (kept as they are; a line may appear once per value of them, e.g.
@@ -109,16 +111,21 @@ def landed_records(lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] =
     before it: the quote state at the start of a line is the parity of structural quotes
     on the lines before it in the file, a running sum over a window per file.  The lines
     of a record are then joined with ``\\n``.  The first line (record) of each file is
-    skipped when the dialect has a header; empty lines are skipped.
+    skipped when the dialect has a header, or, with ``header_column``, when that boolean
+    column of the line says so; empty lines are skipped.
     """
     carry = list(carry)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
     quotes = quote_count(F.col("text"), dialect.sep)
+    if header_column is not None:
+        carry = [*carry, header_column]
+        base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
+        skip_first = F.col(header_column)
+    else:
+        skip_first = F.lit(dialect.header)
     if not dialect.multiline:
-        records = base
-        if dialect.header:
-            records = records.where(F.col("line_no") != 1)
+        records = base.where(~(skip_first & (F.col("line_no") == 1)))
         return records.where(F.col("text") != "").withColumn("open_quote", quotes % 2 == 1)
 
     per_file = Window.partitionBy(*carry, "feed", "file_name").orderBy("line_no")
@@ -142,26 +149,23 @@ def landed_records(lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] =
         (F.sum("q") % 2 == 1).alias("open_quote"),
     )
     records = records.withColumnRenamed("record_no", "line_no")
-    if dialect.header:
-        records = records.where(F.col("line_no") != 1)
+    records = records.where(~(skip_first & (F.col("line_no") == 1)))
     return records.where(F.col("text") != "")
 
 
 def _typed(raw: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
-    """Typed columns from the raw text fields, plus the validity flags."""
+    """Typed columns from the raw text fields, plus the validity flags (one SQL projection)."""
     values, fits = [], []
     for i, field in enumerate(schema.fields):
-        value, ok = parse_field(F.col(_raw_name(i)), field.dataType)
-        values.append(value.cast(field.dataType).alias(field.name))
+        value, ok = parse_field_sql(_raw_name(i), field.dataType)
+        values.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}")
         fits.append(ok)
-    values_ok = F.lit(True)
-    for ok in fits:
-        values_ok = values_ok & ok
-    return raw.select(
+    values_ok = " AND ".join(fits) if fits else "true"
+    return raw.selectExpr(
         *values,
-        *[F.col(k) for k in keep],
-        F.col(CORRUPT).isNull().alias(FIELD_COUNT_OK),
-        values_ok.alias(VALUES_OK),
+        *[quote_name(k) for k in keep],
+        f"{CORRUPT} IS NULL AS {FIELD_COUNT_OK}",
+        f"({values_ok}) AS {VALUES_OK}",
     )
 
 

@@ -9,6 +9,7 @@ to the end of the physical schema.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+@functools.lru_cache(maxsize=256)
+def _spark_type(ddl: str) -> T.DataType:
+    return T.DataType.fromDDL(ddl)
+
+
 @dataclass(frozen=True)
 class DeclaredColumn:
     position: int
@@ -26,7 +32,7 @@ class DeclaredColumn:
     partition: bool
 
     def spark_type(self) -> T.DataType:
-        return T.DataType.fromDDL(self.data_type)
+        return _spark_type(self.data_type)
 
 
 @dataclass(frozen=True)
