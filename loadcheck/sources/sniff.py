@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.sources.options import CsvDialect
@@ -27,32 +27,35 @@ def _clean(line: F.Column) -> F.Column:
 
 
 def feed_dialects(lines: DataFrame, columns: Sequence[str], feed_prefix: str = "") -> DataFrame:
-    """One row per feed (under ``feed_prefix``): feed, sep, header."""
-    n = len(columns)
-    sample = lines.where((F.col("line_no") <= SAMPLE_LINES) & F.col("feed").startswith(feed_prefix))
-    sample = sample.select("feed", "line_no", _clean(F.col("line")).alias("text")).where(F.col("text") != "")
-    votes = []
-    for sep in SEPARATORS:
-        fits = F.size(F.split(F.col("text"), re.escape(sep))) == n
-        votes.append(sample.select("feed", F.lit(sep).alias("sep"), fits.cast("int").alias("fits")))
-    scored = votes[0]
-    for v in votes[1:]:
-        scored = scored.unionByName(v)
-    scored = scored.groupBy("feed", "sep").agg(F.sum("fits").alias("score"))
-    best = Window.partitionBy("feed").orderBy(F.desc("score"), "sep")
-    seps = scored.withColumn("r", F.row_number().over(best)).where("r = 1").select("feed", "sep")
+    """One row per feed (under ``feed_prefix``): feed, sep, header.
 
+    One aggregation per feed over its files' first lines: for each candidate separator,
+    how many lines split into the expected field count, and whether a first line names
+    the expected columns.  The best-scoring separator wins (ties: the earlier candidate).
+    """
+    n = len(columns)
     names = [c.lower() for c in columns]
-    firsts = sample.where(F.col("line_no") == 1).join(seps, "feed")
-    lowered = F.lower(F.col("text"))
-    header_hit = F.lit(False)
-    for sep in SEPARATORS:
-        header_hit = header_hit | (
-            (F.col("sep") == sep)
-            & ((lowered == F.lit(sep.join(names))) | (lowered == F.lit(sep.join(reversed(names)))))
+    sample = lines.where((F.col("line_no") <= SAMPLE_LINES) & F.col("feed").startswith(feed_prefix))
+    text = _clean(F.col("line"))
+    lowered = F.lower(text)
+    aggs = []
+    for i, sep in enumerate(SEPARATORS):
+        fits = (F.size(F.split(text, re.escape(sep))) == n) & (text != "")
+        named = (F.col("line_no") == 1) & (
+            (lowered == F.lit(sep.join(names))) | (lowered == F.lit(sep.join(reversed(names))))
         )
-    headers = firsts.groupBy("feed").agg(F.max(header_hit.cast("int")).alias("h"))
-    return seps.join(headers, "feed", "left").select("feed", "sep", (F.coalesce(F.col("h"), F.lit(0)) == 1).alias("header"))
+        aggs.append(F.sum(fits.cast("int")).alias(f"s{i}"))
+        aggs.append(F.max(named.cast("int")).alias(f"h{i}"))
+    scored = sample.groupBy("feed").agg(*aggs)
+    best = F.lit(0)
+    for i in range(1, len(SEPARATORS)):
+        beats = F.lit(True)
+        for j in range(i):
+            beats = beats & (F.col(f"s{i}") > F.col(f"s{j}"))
+        best = F.when(beats & (F.col(f"s{i}") >= F.greatest(*[F.col(f"s{k}") for k in range(len(SEPARATORS))])), F.lit(i)).otherwise(best)
+    sep_col = F.element_at(F.array(*[F.lit(sep) for sep in SEPARATORS]), best + 1)
+    header_col = F.element_at(F.array(*[F.col(f"h{i}") for i in range(len(SEPARATORS))]), best + 1) == 1
+    return scored.select("feed", sep_col.alias("sep"), F.coalesce(header_col, F.lit(False)).alias("header"))
 
 
 def dialect_of(lines: DataFrame, feed: str, columns: Sequence[str]) -> CsvDialect:
