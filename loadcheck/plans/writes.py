@@ -81,10 +81,14 @@ def load_files_guarded(
 
 
 def write_all(warehouse: Warehouse, target: str, batch: DataFrame, mode: str = "append") -> DataFrame:
-    """Write one batch with a save mode, then read the destination back in declared order."""
+    """Write one batch with a save mode, then read the destination back in declared order.
+
+    The outcome (loaded, ignored, rejected, failed) shows in the rows read back; a
+    destination that does not exist afterwards is an error.
+    """
     outcome = warehouse.write(target, batch, mode)
-    if outcome.status in (FAILED,) and not warehouse.exists(target):
-        raise RuntimeError(outcome.detail)
+    if not warehouse.exists(target):
+        raise LookupError(f"destination {target!r} does not exist: {outcome.status} {outcome.detail}")
     return warehouse.read(target)
 
 

@@ -46,7 +46,6 @@ RECORD = "_lc_record"
 OPEN_QUOTE = "_lc_open_quote"
 FIELD_COUNT_OK = "_lc_field_count_ok"
 VALUES_OK = "_lc_values_ok"
-META = (FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE, FIELD_COUNT_OK, VALUES_OK)
 
 
 class SourceNotFound(FileNotFoundError):

@@ -29,7 +29,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadcheck.functions.text import quote_name
 from loadcheck.sources.declarations import Declaration
@@ -279,7 +278,3 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(staging)}")
         return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
-
-
-def schema_of(spark: SparkSession, warehouse: Warehouse, name: str) -> T.StructType:
-    return warehouse.read(name).schema
