@@ -260,14 +260,20 @@ class Warehouse:
     def replace_rows(self, name: str, batch: DataFrame, column: str, value: str) -> WriteOutcome:
         """Replace the stored rows whose ``column`` equals ``value`` with ``batch``.
 
-        Other rows stay.  The new content is first written whole to a staging table
-        (the destination cannot be read and overwritten by one job), then moved into
-        the destination, so a stop during the first step leaves the destination as it
-        was, and running again gives the same result.
+        Other rows stay, and running it again gives the same result.  When ``column`` is a
+        partition column of the destination, only that partition is rewritten (dynamic
+        partition overwrite), so the cost follows the load, not the table.  Otherwise the
+        new content is first written whole to a staging table (a job cannot read and
+        overwrite the same table), then moved into the destination; a stop during the
+        first step leaves the destination as it was.
         """
         rows, nulls = batch_stats(batch, self.required(name))
         if nulls:
             return WriteOutcome(REJECTED, batch_rows=rows, null_required=nulls)
+        if column in self.partition_columns(name):
+            own = batch.where(F.col(quote_name(column)).eqNullSafe(F.lit(value)))
+            self.insert(name, own, overwrite=True, partitions_only=True)
+            return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
         keep = self.read(name).where(~F.col(quote_name(column)).eqNullSafe(F.lit(value)))
         content = keep.unionByName(self.align(name, batch).select(*keep.columns))
         staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"

@@ -98,3 +98,17 @@ def test_destination_schema_from_declarations(spark):
     assert [tuple(r) for r in got] == [(1, "a", "BIGINT", False), (2, "B", "STRING", True)]
     assert destination_schema(decls, "T.x", []).count() == 0
     assert lookup(decls, "t.x").partition_columns == ["B"]
+
+
+def test_replace_rows_of_one_load_partition(spark, warehouse):
+    decl = Declaration(
+        "finance.loads_by_id",
+        (DeclaredColumn(1, "v", "STRING", True, False), DeclaredColumn(2, "snapshot_id", "STRING", False, True)),
+    )
+    warehouse.create(decl)
+    stored = spark.createDataFrame([("a", "S"), ("b", "S"), ("c", "T")], "v string, snapshot_id string")
+    warehouse.write(decl.name, stored, "append")
+    new = spark.createDataFrame([("z", "S")], "v string, snapshot_id string")
+    for _ in range(2):
+        warehouse.replace_rows(decl.name, new, "snapshot_id", "S")
+    assert sorted(map(tuple, warehouse.read(decl.name).collect())) == [("c", "T"), ("z", "S")]
