@@ -13,12 +13,13 @@ The text is never built.  The plan is:
 1. a global sort on (group, K, row text): a range-partitioned shuffle, which also splits a
    hot key across partitions because the row text is part of the range bounds;
 2. ``mapInArrow`` over the sorted partitions: each Arrow batch is reduced with vectorized
-   NumPy to one polynomial summary ``(h, p)`` per group segment (see
-   :mod:`loadcheck.functions.polyhash`), tagged with its partition, batch and segment;
+   NumPy to polynomial summaries ``(h, p)`` per group segment (see
+   :mod:`loadcheck.functions.polyhash`), and a partition emits one summary per group it
+   holds, tagged with its partition and place;
 3. an aggregation that merges each group's summaries in that order, starting from the
    summary of the header, with ``aggregate(array_sort(collect_list(...)))``.  A group has
-   at most a few summaries per partition, so nothing proportional to the rows meets in
-   one place.
+   one summary per partition it spans, so nothing proportional to the rows meets in one
+   place: the global fingerprint merges one 16-byte summary per partition.
 """
 
 from __future__ import annotations
@@ -42,7 +43,13 @@ ORDER = ("_lc_part", "_lc_batch", "_lc_seg")
 
 
 def _summaries(n_groups: int):
-    """The per-partition function for mapInArrow; groups are the first n_groups columns."""
+    """The per-partition function for mapInArrow; groups are the first n_groups columns.
+
+    Batches of a partition arrive in sort order.  Each batch is reduced to one summary
+    per group segment with vectorized NumPy; a group that goes on into the next batch is
+    carried and merged, so a partition emits one summary per group it holds (one in all
+    without groups), whatever its row count.
+    """
 
     def run(batches):
         import numpy as np
@@ -50,14 +57,34 @@ def _summaries(n_groups: int):
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        for index, batch in enumerate(batches):
+        names = [f"_lc_g{g}" for g in range(n_groups)] + [*ORDER, "n", "h", "p"]
+        carried = None  # (key tuple, n, h, p)
+        seq = 0
+        schema = None
+
+        def emit(items):
+            nonlocal seq
+            cols = [[item[0][g] for item in items] for g in range(n_groups)]
+            arrays = [pa.array(c, type=schema.field(g).type) for g, c in enumerate(cols)]
+            arrays += [
+                pa.array([part] * len(items), type=pa.int32()),
+                pa.array(list(range(seq, seq + len(items))), type=pa.int32()),
+                pa.array([0] * len(items), type=pa.int32()),
+                pa.array([item[1] for item in items], type=pa.int64()),
+                pa.array([item[2] for item in items], type=pa.int64()),
+                pa.array([item[3] for item in items], type=pa.int64()),
+            ]
+            seq += len(items)
+            return pa.RecordBatch.from_arrays(arrays, names=names)
+
+        for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
+            schema = batch.schema
             starts = np.zeros(1, dtype=np.int64)
             if n_groups:
                 change = np.zeros(n, dtype=bool)
-                change[0] = True
                 for g in range(n_groups):
                     values = batch.column(g).to_pandas()
                     shifted = values.shift(1)
@@ -67,17 +94,23 @@ def _summaries(n_groups: int):
                 starts = np.flatnonzero(change).astype(np.int64)
             h, p = polyhash.segment_summaries(batch.column(n_groups), starts)
             ends = np.append(starts[1:], n)
-            columns = [batch.column(g).take(pa.array(starts)) for g in range(n_groups)]
-            columns += [
-                pa.array(np.full(len(starts), part, dtype=np.int32)),
-                pa.array(np.full(len(starts), index, dtype=np.int32)),
-                pa.array(np.arange(len(starts), dtype=np.int32)),
-                pa.array((ends - starts).astype(np.int64)),
-                pa.array(h.astype(np.int64)),
-                pa.array(p.astype(np.int64)),
+            keys = [batch.column(g).take(pa.array(starts)).to_pylist() for g in range(n_groups)]
+            segments = [
+                (tuple(k[i] for k in keys), int(ends[i] - starts[i]), int(h[i]), int(p[i])) for i in range(len(starts))
             ]
-            names = [f"_lc_g{g}" for g in range(n_groups)] + [*ORDER, "n", "h", "p"]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            done = []
+            for segment in segments:
+                if carried is not None and carried[0] == segment[0]:
+                    merged = polyhash.merge((carried[2], carried[3]), (segment[2], segment[3]))
+                    carried = (segment[0], carried[1] + segment[1], merged[0], merged[1])
+                else:
+                    if carried is not None:
+                        done.append(carried)
+                    carried = segment
+            if done:
+                yield emit(done)
+        if carried is not None:
+            yield emit([carried])
 
     return run
 

@@ -92,3 +92,23 @@ def test_no_rows_reach_one_task_before_the_merge(spark):
     df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("id")).withColumn("v", F.col("id").cast("string"))
     plan = fingerprint(df)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "rangepartitioning" in plan.lower()
+
+
+def test_groups_spanning_arrow_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    rows = [(f"s{i % 3}", i, "\U0001F600" * (i % 4) + str(i)) for i in range(200)] + [(None, 1, "n")]
+    df = spark.createDataFrame(rows, "snapshot_id string, n int, t string")
+    spark.conf.set(key, "7")
+    try:
+        grouped = {r.snapshot_id: (r.n_rows, r.fingerprint) for r in fingerprint(df, by=["snapshot_id"]).collect()}
+        whole = fingerprint_value(df.repartition(2))
+    finally:
+        spark.conf.set(key, previous)
+    for s in ("s0", "s1", "s2"):
+        part = df.where(F.col("snapshot_id") == s)
+        assert grouped[s] == (part.count(), fingerprint_value(part))
+    assert grouped[None][0] == 1
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[0] or "", r[1], "_".join(str(x) for x in r if x is not None).encode()))
+    text = "snapshot_id_n_t" + "".join("_".join(str(x) for x in r if x is not None) for r in ordered)
+    assert whole == java_hash(text)
