@@ -48,6 +48,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcheck.functions.snapshot import generate_snapshot_id
 from loadcheck.functions.text import quote_name
@@ -367,4 +368,45 @@ def request_row(requests: DataFrame, load_id: int):
     return rows[0]
 
 
-__all__ = ["LoadContext", "run_load_requests", "load_table", "request_row", "OUTCOME_SCHEMA"]
+__all__ = ["LoadContext", "run_load_requests", "load_table", "load_path", "request_row", "OUTCOME_SCHEMA"]
+
+
+def load_path(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    target: str,
+    path: str,
+    with_header: bool | None = None,
+    options=None,
+    snapshot_column: str | None = None,
+    snapshot_id: str | None = None,
+    mode: str = "append",
+    exclude: Sequence[str] = (),
+    num_partitions: int | None = None,
+):
+    """Load CSV files on storage (a file or a folder) into an existing destination.
+
+    The destination's declared column order (less ``exclude``) is the read schema; the
+    destination must exist under exactly that name, or nothing is read.  Returns the
+    write outcome (:class:`loadcheck.warehouse.WriteOutcome`).
+    """
+    from loadcheck.operators.columns import stamp_snapshot
+    from loadcheck.warehouse import WriteOutcome
+
+    if not warehouse.exists(target):
+        return WriteOutcome(MISSING_TARGET, detail=f"destination {target!r} does not exist")
+    columns = [c for c in warehouse.columns(target) if c not in set(exclude)]
+    table = warehouse.read(target)
+    schema = T.StructType([T.StructField(c, table.schema[c].dataType, True) for c in columns])
+    dialect = resolve_dialect(with_header, options)
+    read = csvread.read_csv_files(spark, path, schema, dialect, num_partitions)
+    if dialect.mode == FAILFAST:
+        try:
+            batch = read.rows()
+        except csvread.MalformedCsv as error:
+            return WriteOutcome(FAILED, detail=str(error))
+    else:
+        batch = read.rows()
+    if snapshot_column:
+        batch = stamp_snapshot(batch, snapshot_id or generate_snapshot_id(), snapshot_column)
+    return warehouse.write(target, batch, mode)
