@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from loadcheck.operators.fingerprint import fingerprint
+from loadcheck.plans import writes
 from loadcheck.plans.dataset import LEDGER, Dataset
 from loadcheck.streaming import fingerprints, landing
 from loadcheck.warehouse import Warehouse
@@ -34,6 +35,10 @@ def test_restarted_stream_writes_each_file_once(spark, data_dir, scratch_dir):
     assert ctx.warehouse.read(LEDGER).count() == before + loaded
     n_files = ds.lines.where(F.col("feed") == feed).select("file_name").distinct().count()
     assert len({e["snapshot_id"] for e in log}) == n_files
+    # The same files loaded as guarded batch loads accept the same rows.
+    other, _ = staged(spark, folder, os.path.join(scratch_dir, "wh2"))
+    report = writes.load_files_guarded(other, feed, ds.dialect(feed), LEDGER, writes.file_name()).collect()
+    assert loaded == sum(r.rows_written for r in report)
 
 
 def test_stream_fingerprints_equal_batch(spark, data_dir, scratch_dir):
