@@ -43,6 +43,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -191,6 +192,17 @@ def _typed_batch(parsed: DataFrame, declaration: Declaration, schema, carry: Seq
     return out.selectExpr("*", f"({nulls}) AS {_NULL_REQUIRED}")
 
 
+def _in_parallel(task, items) -> None:
+    """Run independent Spark jobs side by side from a few driver threads."""
+    if len(items) <= 1:
+        for item in items:
+            task(item)
+        return
+    with ThreadPoolExecutor(max_workers=min(4, len(items))) as pool:
+        for _ in pool.map(task, items):
+            pass
+
+
 def _plans(spark: SparkSession, requests: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, tuple[str, ...]]]]:
     """Dialects and read schemas of the requests to read, from one small collect.
 
@@ -278,14 +290,17 @@ def run_load_requests(
             batch.drop("_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode")
         )
 
-    staged: dict[str, str] = {}
-    for target, parts in per_target.items():
+    staged = {target: f"loadcheck_runs.staged_{run}_{i}" for i, target in enumerate(per_target)}
+
+    def stage(target: str) -> None:
+        parts = per_target[target]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        name = f"loadcheck_runs.staged_{run}_{len(staged)}"
-        warehouse.create_from(name, union)
-        staged[target] = name
+        warehouse.create_from(staged[target], union)
+
+    # One job per destination; they are independent, so they run side by side.
+    _in_parallel(stage, list(staged))
 
     # Per-request counts from the staged tables: only the flag columns are read.
     counts = spark.createDataFrame([], f"{_LOAD} BIGINT, n_kept BIGINT, n_bad BIGINT, n_null BIGINT, failfast BOOLEAN")
@@ -341,15 +356,16 @@ def run_load_requests(
         .distinct()
         .collect()
     }
-    for target, name in staged.items():
+    def write(target: str) -> None:
         loaded = log.where((F.col("target_table") == target) & (F.col("status") == LOADED))
         order = F.struct("requested_at", _LOAD)
         last = F.max(F.when(F.col("_lc_mode") == "overwrite", order)).over(Window.partitionBy("target_table"))
         keep = loaded.withColumn("_lc_last", last).where(F.col("_lc_last").isNull() | (order >= F.col("_lc_last")))
-        replaces = target in overwritten
-        rows = warehouse.read(name).join(keep.select(_LOAD), _LOAD, "left_semi").where(F.col(_KEPT))
+        rows = warehouse.read(staged[target]).join(keep.select(_LOAD), _LOAD, "left_semi").where(F.col(_KEPT))
         batch = rows.select(*[quote_name(c) for c in declared[target].column_names])
-        warehouse.insert(target, batch, overwrite=replaces)
+        warehouse.insert(target, batch, overwrite=target in overwritten)
+
+    _in_parallel(write, list(staged))
 
     for name in [*staged.values(), files_name, lines_name]:
         warehouse.drop(name)

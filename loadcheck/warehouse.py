@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ NAME_PROPERTY = "loadcheck.name"
 COLUMNS_PROPERTY = "loadcheck.columns"
 REQUIRED_PROPERTY = "loadcheck.required"
 
+_OVERWRITE_MODE_LOCK = threading.Lock()
+
 SAVE_MODES = {
     "append": "append",
     "overwrite": "overwrite",
@@ -217,16 +220,22 @@ class Warehouse:
         only the partitions the batch holds are (dynamic partition overwrite).
         """
         aligned = self.align(name, batch)
-        # The batch's own session plans the write (inside a streaming micro-batch it is
-        # not the warehouse's session), so the mode is set there.
+        target = self.identifier(name)
+        if not overwrite or not self.partition_columns(name):
+            aligned.write.insertInto(target, overwrite=overwrite)
+            return
+        # Which partitions an overwrite replaces is a session setting, read when the write
+        # is planned; the batch's own session plans it (inside a streaming micro-batch it
+        # is not the warehouse's session).  Writes that change it take turns.
         conf = aligned.sparkSession.conf
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = conf.get(key)
-        conf.set(key, "dynamic" if partitions_only else "static")
-        try:
-            aligned.write.insertInto(self.identifier(name), overwrite=overwrite)
-        finally:
-            conf.set(key, previous)
+        with _OVERWRITE_MODE_LOCK:
+            previous = conf.get(key)
+            conf.set(key, "dynamic" if partitions_only else "static")
+            try:
+                aligned.write.insertInto(target, overwrite=True)
+            finally:
+                conf.set(key, previous)
 
     def write(
         self,
