@@ -22,15 +22,18 @@ Running a queue of requests (:func:`run_load_requests`) gives the same destinati
 outcomes as running them one at a time in ``requested_at`` order (ties by ``load_id``),
 but as a handful of Spark jobs rather than several per request:
 
-- every request's source lines are joined to it at once (two equi-joins: on the feed for
-  folder paths, on (feed, file_name) for file paths), parsed once per distinct CSV dialect
-  and read schema (a small, fixed vocabulary), stamped, flagged, and staged as one table
-  per destination in the warehouse location;
+- every request is expanded to the landed files it reads (folder paths against the small
+  list of files), and the lines of those files are joined to it on (feed, file_name) and
+  written once, partitioned by parse branch: separator, record mode (single or multi-line)
+  and read schema, a small, fixed vocabulary.  Each branch reads only its partition,
+  parses, stamps and flags its records (header and parse mode are per request), and the
+  branches of one destination are staged as one table in the warehouse location;
 - the per-request counts (rows, malformed records, rows breaking a required column) come
   from one aggregation over the staged tables, and decide each outcome;
 - each destination is then written once: an append of every loaded batch, or, when a
   loaded overwrite is among them, an overwrite with the batches from the last loaded
-  overwrite on, which is what sequential runs would leave.
+  overwrite on, which is what sequential runs would leave.  Destinations are staged and
+  written side by side.
 
 Outcomes do not depend on order: a declared destination exists from the start and stays
 (nothing in a queue drops one), so ``ignore`` is always ``ignored`` and ``errorifexists``
@@ -43,8 +46,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
