@@ -1,6 +1,6 @@
 """Destinations addressed through a Spark data source connector instead of the catalog.
 
-The original job wrote to and read from an external warehouse through its Spark
+A destination in an external warehouse is reached through that warehouse's Spark
 connector: ``df.write.format(connector).mode(mode).partitionBy(...).save(table)`` and
 ``spark.read.format(connector).load(table)``.  These functions keep that shape for any
 data source on the classpath (``format`` and its ``options``), with the target being

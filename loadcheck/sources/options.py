@@ -1,6 +1,6 @@
 """CSV dialect of a load: separator, header, parse mode, multi-line records.
 
-A load names its dialect in two places, as the original job did: a separate header flag,
+A load names its dialect in two places: a separate header flag,
 and a list of pass-through reader options.  An option ``header`` wins over the flag; with
 neither, there is no header.  Option keys match without regard to case, and ``true`` /
 ``false`` values in any case.  An unknown parse mode reads permissively, as Spark does.
