@@ -5,7 +5,8 @@ A dataset folder holds one ``<table>.parquet`` per table: the landing zone
 ``finance.ledger_entries``, ``party_records`` for ``registry.party_records``), the
 declared schemas (``target_columns``), the load queue (``load_requests``) and the
 expected fingerprints (``expectations``).  Each function here takes a session and the
-folder and returns a lazy DataFrame; none writes anything.
+folder and returns a DataFrame; none writes to a destination (a numbered sort writes a
+checkpoint).
 
 Reads of single landed files pick their file from the data: the largest file of the kind
 asked for (ties by feed and name), read in its feed's dialect (:mod:`loadcheck.sources.sniff`).
@@ -321,3 +322,22 @@ def snapshot_id_generate(spark: SparkSession, folder: str, suffix: str | None =
     """The largest party file read and stamped with a load id generated at the load's start."""
     started = generate_snapshot_id(suffix=suffix)
     return stamp_snapshot(csv_scan(spark, folder), started, SNAPSHOT)
+
+
+# ---------------------------------------------------------------------------- landing zone
+
+
+def landing_feeds_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed of the landing zone with its dialect, files, lines and line ends."""
+    from loadcheck.plans.landing import landing_feeds
+
+    ds = Dataset(spark, folder)
+    columns = {LEDGER_FEEDS: ds.file_columns(LEDGER_FEEDS), PARTY_FEEDS: ds.file_columns(PARTY_FEEDS)}
+    return landing_feeds(ds.lines, columns)
+
+
+def resent_files_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that repeat an earlier file of their feed line for line."""
+    from loadcheck.plans.landing import resent_files
+
+    return resent_files(Dataset(spark, folder).lines)

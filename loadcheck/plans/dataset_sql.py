@@ -87,3 +87,11 @@ PARTY_EXISTS_FAILURE_SQL = (
     "SELECT 'registry.party_records' AS target, 'failed' AS outcome, count(*)::BIGINT AS rows_after "
     "FROM party_records"
 )
+
+RESENT_FILES_SQL = (
+    "WITH f AS (SELECT feed, file_name, min(arrived_at) AS arrived_at, count(*)::BIGINT AS n_lines, "
+    "string_agg(line, chr(10) ORDER BY line_no) AS t FROM landing_lines GROUP BY feed, file_name), "
+    "r AS (SELECT *, row_number() OVER w AS rk, first_value(file_name) OVER w AS resent_of FROM f "
+    "WINDOW w AS (PARTITION BY feed, t ORDER BY arrived_at, file_name)) "
+    "SELECT feed, file_name, resent_of, n_lines FROM r WHERE rk > 1"
+)

@@ -23,6 +23,7 @@ CASES = [
     (dataset.row_concat_query, q.LEDGER_ROW_TEXT_SQL),
     (dataset.sort_rows_query, q.LEDGER_NUMBERED_SQL),
     (dataset.repartition_rows_query, q.LEDGER_SPREAD_SQL),
+    (dataset.resent_files_query, q.RESENT_FILES_SQL),
 ]
 
 
@@ -42,7 +43,7 @@ def rows_of(records):
 def duck(data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     con = duckdb.connect()
-    for name in ("ledger_entries", "party_records", "target_columns"):
+    for name in ("ledger_entries", "party_records", "target_columns", "landing_lines"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
