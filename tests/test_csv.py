@@ -153,3 +153,22 @@ def test_party_files_match_brute_force(spark, data_dir):
             ds.lines, f"{f.feed}/{f.file_name}", ds.read_schema(PARTY), dialect
         ).rows().collect()
         assert sorted(map(tuple, got), key=str) == sorted(brute_force_party_rows(lines, dialect.sep, dialect.header), key=str)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_single_line_read_has_no_shuffle_unless_repartitioned(spark, scratch_dir):
+    lines = landed(spark, EDGE_LINES)
+    path = os.path.join(scratch_dir, "lines.parquet")
+    lines.write.parquet(path)
+    stored = spark.read.parquet(path)
+    read = csvread.read_landed_source(stored, "feed/a/f.csv", SCHEMA, CsvDialect(header=True))
+    plan = _plan(read.rows())
+    assert "Exchange" not in plan
+    assert "EqualTo(file_name,f.csv)" in plan
+    spread = csvread.repartition_rows(read.rows(), 3)
+    assert "Exchange" in _plan(spread) and spread.rdd.getNumPartitions() == 3
+    with pytest.raises(ValueError):
+        csvread.repartition_rows(read.rows(), 0)
