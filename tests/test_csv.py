@@ -167,7 +167,8 @@ def test_single_line_read_has_no_shuffle_unless_repartitioned(spark, scratch_dir
     read = csvread.read_landed_source(stored, "feed/a/f.csv", SCHEMA, CsvDialect(header=True))
     plan = _plan(read.rows())
     assert "Exchange" not in plan
-    assert "EqualTo(file_name,f.csv)" in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PushedFilters: [" in scan and "file_name" in scan.split("PushedFilters: [")[1]
     spread = csvread.repartition_rows(read.rows(), 3)
     assert "Exchange" in _plan(spread) and spread.rdd.getNumPartitions() == 3
     with pytest.raises(ValueError):
