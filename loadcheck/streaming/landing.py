@@ -2,18 +2,19 @@
 
 The stream source is a landing folder where each arriving file lands whole, as one
 Parquet file of its lines (the landing zone's line-table form: ``line_id, feed,
-file_name, line_no, line, arrived_at``).  Structured Streaming lists the folder, takes one
-new file per micro-batch (``maxFilesPerTrigger=1``) and keeps its progress in a
-checkpoint folder, so a restart resumes where the last committed batch ended.
+file_name, line_no, line, arrived_at``).  Structured Streaming lists the folder, takes up
+to a fixed number of new files per micro-batch (``maxFilesPerTrigger``) and keeps its
+progress in a checkpoint folder, so a restart resumes where the last committed batch
+ended.
 
-Each micro-batch is one load: its lines are parsed with the destination's schema less
-the load-id column (:mod:`loadcheck.sources.csvread`), stamped with a load id generated
-from the batch's timestamp, checked whole for nulls in required columns, and appended.
-The batch timestamp comes from ``current_timestamp()`` in the streaming plan, which the
-engine records in its offset log, so a batch replayed after a stop gets the same load id;
-a replay whose rows are already stored (the stop came after the write, before the commit)
-is recognised by that id and skipped.  Every file is therefore written exactly once.
-Generated ids grow with time, so the check reads little beyond the newest files' row groups.
+Each file of a micro-batch is one load: its lines are parsed with the destination's
+schema less the load-id column (:mod:`loadcheck.sources.csvread`), stamped with its own
+load id, checked whole for nulls in required columns, and the accepted files are appended
+in one write.  Load ids derive from the batch timestamp, which ``current_timestamp()``
+takes from the engine's offset log, so a batch replayed after a stop gets the same ids; a
+file whose rows are already stored (the stop came after the write, before the commit) is
+recognised by its id and skipped.  Every file is therefore written exactly once.
+Generated ids grow with time, so the check reads little beyond the newest row groups.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from loadcheck.plans.load import LoadContext
 from loadcheck.sources import csvread
 from loadcheck.sources.declarations import lookup
 from loadcheck.sources.options import CsvDialect
-from loadcheck.warehouse import batch_stats
+from loadcheck.warehouse import required_nulls
 
 LINES_SCHEMA = "line_id BIGINT, feed STRING, file_name STRING, line_no INT, line STRING, arrived_at TIMESTAMP_NTZ"
 _TS = "_lc_batch_ms"
@@ -50,38 +51,82 @@ def run_feed_stream(
     progress: str,
     column: str = "snapshot_id",
     max_batches: int | None = None,
+    files_per_batch: int = 16,
 ) -> list[dict]:
     """Run the feed stream until every landed file is processed, or until ``max_batches``
     micro-batches have run in this call (then it stops as if the job were killed after
-    writing its last batch but before committing it).  Returns a log of this call's
-    batches: batch_id, snapshot_id, status, rows.
+    writing its last batch but before committing it).
+
+    A micro-batch takes up to ``files_per_batch`` new files.  Each file is its own load:
+    files of a batch are ordered by arrival and name, and file i is stamped with the id
+    generated from the batch's start time plus i milliseconds, so ids stay distinct and a
+    replayed batch gets the same ones.  Returns a log of this call's loads: batch_id,
+    file_name, snapshot_id, status, rows.
     """
     spark, warehouse = ctx.spark, ctx.warehouse
     declaration = lookup(ctx.declarations, target)
     if declaration is None or not warehouse.exists(target):
         raise LookupError(f"destination {target!r} does not exist")
+    if files_per_batch < 1 or files_per_batch > 1000:
+        raise ValueError("files_per_batch must be between 1 and 1000")
     schema = declaration.schema([column])
     budget = _Budget(max_batches)
     log: list[dict] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = batch.select(_TS).limit(1).collect()
-        if not first:
+        files = (
+            batch.groupBy("file_name")
+            .agg(F.min("arrived_at").alias("arrived_at"), F.min(_TS).alias("ts"))
+            .orderBy("arrived_at", "file_name")
+            .collect()
+        )
+        if not files:
             return
-        started = _dt.datetime.fromtimestamp(first[0][0] / 1000.0, tz=_dt.timezone.utc)
-        snapshot_id = generate_snapshot_id(started)
-        stored = warehouse.read(target).where(F.col(quote_name(column)) == F.lit(snapshot_id))
-        if stored.limit(1).collect():
-            log.append({"batch_id": batch_id, "snapshot_id": snapshot_id, "status": "already_written", "rows": 0})
-        else:
-            rows = csvread.read_landed(batch.drop(_TS), schema, dialect).rows()
-            rows = rows.withColumn(column, F.lit(snapshot_id))
-            n, nulls = batch_stats(rows, declaration.required)
-            if nulls:
-                log.append({"batch_id": batch_id, "snapshot_id": snapshot_id, "status": "rejected", "rows": 0})
-            else:
-                warehouse.insert(target, rows)
-                log.append({"batch_id": batch_id, "snapshot_id": snapshot_id, "status": "loaded", "rows": n})
+        started = min(f.ts for f in files)
+        ids = {
+            f.file_name: generate_snapshot_id(
+                _dt.datetime.fromtimestamp((started + i) / 1000.0, tz=_dt.timezone.utc)
+            )
+            for i, f in enumerate(files)
+        }
+        stored = (
+            warehouse.read(target)
+            .where(F.col(quote_name(column)).isin(list(ids.values())))
+            .select(column)
+            .distinct()
+            .collect()
+        )
+        written = {r[0] for r in stored}
+        todo = [name for name, sid in ids.items() if sid not in written]
+        for name in ids:
+            if name not in todo:
+                log.append({"batch_id": batch_id, "file_name": name, "snapshot_id": ids[name], "status": "already_written", "rows": 0})
+        if todo:
+            stamp = F.create_map(*[x for name in todo for x in (F.lit(name), F.lit(ids[name]))])
+            lines = batch.where(F.col("file_name").isin(todo)).drop(_TS)
+            rows = csvread.read_landed(lines, schema, dialect).kept()
+            rows = rows.withColumn(column, stamp[F.col(csvread.FILE)])
+            flagged = rows.withColumn("_lc_null", required_nulls(rows, declaration.required))
+            stats = {
+                r[csvread.FILE]: (int(r.n), int(r.z or 0))
+                for r in flagged.groupBy(csvread.FILE)
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("_lc_null").alias("z"))
+                .collect()
+            }
+            accepted = [name for name in todo if stats.get(name, (0, 0))[1] == 0]
+            if accepted:
+                warehouse.insert(
+                    target,
+                    rows.where(F.col(csvread.FILE).isin(accepted)).select(
+                        *[quote_name(c) for c in declaration.column_names]
+                    ),
+                )
+            for name in todo:
+                n, nulls = stats.get(name, (0, 0))
+                status = "rejected" if nulls else "loaded"
+                log.append(
+                    {"batch_id": batch_id, "file_name": name, "snapshot_id": ids[name], "status": status, "rows": 0 if nulls else n}
+                )
         if budget.left is not None:
             budget.left -= 1
             if budget.left <= 0:
@@ -89,7 +134,7 @@ def run_feed_stream(
 
     stream = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
         .withColumn(_TS, F.unix_millis(F.current_timestamp()))
     )

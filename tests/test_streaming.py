@@ -26,8 +26,8 @@ def test_restarted_stream_writes_each_file_once(spark, data_dir, scratch_dir):
     source = stage_feed(ds.lines, feed, os.path.join(scratch_dir, "landing"))
     before = ctx.warehouse.read(LEDGER).count()
     progress = os.path.join(scratch_dir, "progress")
-    first = landing.run_feed_stream(ctx, source, ds.dialect(feed), LEDGER, progress, max_batches=1)
-    rest = landing.run_feed_stream(ctx, source, ds.dialect(feed), LEDGER, progress)
+    first = landing.run_feed_stream(ctx, source, ds.dialect(feed), LEDGER, progress, max_batches=1, files_per_batch=1)
+    rest = landing.run_feed_stream(ctx, source, ds.dialect(feed), LEDGER, progress, files_per_batch=2)
     log = first + rest
     # The stopped batch is replayed after the restart and recognised as written.
     assert [e["status"] for e in rest][:1] == ["already_written"]
