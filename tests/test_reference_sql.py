@@ -53,3 +53,15 @@ def test_query_matches_reference_sql(spark, data_dir, duck, query, sql):
     got = query(spark, os.path.join(data_dir, "sf0.001")).collect()
     want = duck.sql(sql).fetchall()
     assert rows_of(got) == rows_of(want)
+
+
+def test_approximate_distinct_rows_within_five_percent(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    exact = {r.snapshot_id: (r.n_rows, r.n_distinct) for r in dataset.duplicate_rows_by_snapshot(spark, folder).collect()}
+    approx = {r.snapshot_id: (r.n_rows, r.approx_distinct) for r in dataset.approx_distinct_rows_by_snapshot(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for key, (n_rows, n_distinct) in exact.items():
+        rows, estimate = approx[key]
+        assert rows == n_rows
+        assert abs(estimate - n_distinct) <= 0.05 * n_distinct
+        assert estimate <= 1.05 * n_rows
