@@ -1,21 +1,19 @@
 """A per-load fingerprint kept up to date as rows are appended.
 
-The stream carries appended destination rows in any batches and any order.  The per-load
-state is a table of (snapshot_id, n_rows, fingerprint), bucketed by a hash of the load id.
-For each micro-batch:
+The stream carries appended destination rows in any batches and any order.  Two tables
+hold the state, both partitioned by micro-batch id and written with dynamic partition
+overwrite, so a batch replayed after a stop replaces its own partition instead of adding
+to it:
 
-1. its rows are stored in a row store partitioned by batch id, written with dynamic
-   partition overwrite, so a batch replayed after a stop replaces its own partition
-   instead of adding to it;
-2. the load ids it touches are fingerprinted again over all their stored rows
-   (:func:`loadcheck.operators.fingerprint.fingerprint` grouped by load id, on the rows of
-   the touched loads only, a semi-join), because a new row may fall anywhere in a load's
-   sort order;
-3. the state buckets holding touched loads are rewritten with the new values (dynamic
-   partition overwrite again), the others stay.
+1. the row store: every row the stream has seen;
+2. the fingerprint log: for each batch, the fingerprint of every load id the batch
+   touched, computed again over all stored rows of those loads (a semi-join of the store
+   with the touched ids), because a new row may fall anywhere in a load's sort order.
 
-The state after the last batch equals the fingerprint of each load over the whole table:
-rows of one load arriving in several batches, or a load appended twice, are all counted.
+The current per-load state is the latest log entry of each load id (``max_by`` over the
+batch id, a partial aggregation).  After the last batch it equals the fingerprint of each
+load over the whole table: rows of one load arriving in several batches, or a load
+appended twice, are all counted.  No table is read and overwritten by the same job.
 """
 
 from __future__ import annotations
@@ -27,13 +25,7 @@ from pyspark.sql import types as T
 from loadcheck.operators.fingerprint import fingerprint
 from loadcheck.warehouse import Warehouse
 
-BUCKETS = 64
 _BATCH = "_lc_batch"
-_BUCKET = "_lc_bucket"
-
-
-def _bucket(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
 
 
 def run_fingerprint_stream(
@@ -44,9 +36,10 @@ def run_fingerprint_stream(
     schema: T.StructType | None = None,
     key: str = "snapshot_id",
     name: str = "loadcheck_state.load_fingerprints",
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Run the stream over every file of ``source`` (Parquet appends), keeping per-load
-    fingerprints; returns the state table: key, n_rows, fingerprint."""
+    fingerprints; returns the current state: key, n_rows, fingerprint."""
     if schema is None:
         schema = spark.read.parquet(source).schema
     rows_name = f"{name}__rows"
@@ -55,30 +48,20 @@ def run_fingerprint_stream(
         empty = spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(0).cast("long"))
         warehouse.create_from(rows_name, empty, [_BATCH])
     if not warehouse.exists(name):
-        empty_state = spark.createDataFrame(
+        empty_log = spark.createDataFrame(
             [], T.StructType([schema[key], T.StructField("n_rows", T.LongType()), T.StructField("fingerprint", T.IntegerType())])
-        ).withColumn(_BUCKET, F.lit(0).cast("int"))
-        warehouse.create_from(name, empty_state, [_BUCKET])
+        ).withColumn(_BATCH, F.lit(0).cast("long"))
+        warehouse.create_from(name, empty_log, [_BATCH])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
         warehouse.insert(rows_name, tagged, overwrite=True, partitions_only=True)
         touched = batch.select(key).distinct()
-        stored = warehouse.read(rows_name).drop(_BATCH)
-        rows = stored.join(touched, key, "left_semi")
-        fresh = fingerprint(rows, columns, columns, by=[key]).withColumn(_BUCKET, _bucket(key))
-        buckets = fresh.select(_BUCKET).distinct()
-        kept = (
-            warehouse.read(name)
-            .join(buckets, _BUCKET, "left_semi")
-            .join(touched, key, "left_anti")
-        )
-        new_state = kept.unionByName(fresh.select(kept.columns))
-        # The state is read and rewritten by one job: cut the lineage first.
-        new_state = new_state.checkpoint(eager=True)
-        warehouse.insert(name, new_state, overwrite=True, partitions_only=True)
+        rows = warehouse.read(rows_name).drop(_BATCH).join(touched, key, "left_semi")
+        fresh = fingerprint(rows, columns, columns, by=[key]).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        warehouse.insert(name, fresh, overwrite=True, partitions_only=True)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", progress)
@@ -86,4 +69,11 @@ def run_fingerprint_stream(
         .start()
     )
     query.awaitTermination()
-    return warehouse.read(name).select(key, "n_rows", "fingerprint")
+    return current_state(warehouse, name, key)
+
+
+def current_state(warehouse: Warehouse, name: str, key: str = "snapshot_id") -> DataFrame:
+    """The latest fingerprint of each load id in the fingerprint log."""
+    log = warehouse.read(name)
+    latest = F.max_by(F.struct("n_rows", "fingerprint"), F.col(_BATCH))
+    return log.groupBy(key).agg(latest.alias("s")).select(key, "s.n_rows", "s.fingerprint")
