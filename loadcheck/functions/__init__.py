@@ -1,0 +1 @@
+"""Scalar functions: row text, strict typing, load ids, and the polynomial string hash."""

@@ -1,0 +1 @@
+"""DataFrame operators: columns, ordering, duplicates, fingerprints."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcheck.functions.text import column, quote_name, row_text
+from loadcheck.functions.text import column, row_text
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -59,4 +59,4 @@ def row_concat(df: DataFrame, names: Sequence[str] | None = None, alias: str = "
     return df.select(row_text(df, list(names) if names is not None else df.columns).alias(alias))
 
 
-__all__ = ["drop_columns", "select_columns", "resolve_columns", "stamp_snapshot", "row_concat", "quote_name"]
+__all__ = ["drop_columns", "select_columns", "resolve_columns", "stamp_snapshot", "row_concat"]

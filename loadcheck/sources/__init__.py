@@ -1,0 +1 @@
+"""Sources: CSV from landed lines or files, feed dialects, declared schemas."""

@@ -1,0 +1 @@
+"""Structured Streaming: feed loads and per-load fingerprints."""
