@@ -102,3 +102,30 @@ def test_verify_load_against_source(spark, data_dir, scratch_dir):
     empty = batch.limit(0)
     out = writes.verify_load_against_source(ctx, PARTY, empty, "check-0002", ["id", "title", "ref", "snapshot_id"]).first()
     assert out.matches is True and out.source_fingerprint == out.table_fingerprint
+
+
+def test_landing_reports(spark):
+    import datetime as dt
+
+    from loadcheck.plans.landing import landing_feeds, resent_files
+
+    day = dt.datetime(2026, 3, 1)
+    later = dt.datetime(2026, 3, 2)
+    rows = [
+        ("r/p/a", "f1.csv", 1, "id,title,ref\r", day),
+        ("r/p/a", "f1.csv", 2, "1,x,y\r", day),
+        ("r/p/a", "f1.csv", 3, "\r", day),
+        ("r/p/a", "f1.csv.resend2", 1, "id,title,ref\r", later),
+        ("r/p/a", "f1.csv.resend2", 2, "1,x,y\r", later),
+        ("r/p/a", "f1.csv.resend2", 3, "\r", later),
+        ("r/p/a", "f2.csv", 1, "id,title,ref\r", later),
+        ("r/p/a", "f2.csv", 2, "1,x,z\r", later),
+        ("r/p/a", "f2.csv", 3, "\r", later),
+        ("r/p/b", "g.txt", 1, "7|t|r", day),
+    ]
+    lines = spark.createDataFrame(rows, "feed string, file_name string, line_no int, line string, arrived_at timestamp_ntz")
+    feeds = {r.feed: tuple(r)[1:] for r in landing_feeds(lines, {"r/p/": ["id", "title", "ref"]}).collect()}
+    assert feeds["r/p/a"] == (",", True, 3, 9, 3, 3)
+    assert feeds["r/p/b"] == ("|", False, 1, 1, 0, 0)
+    resent = [tuple(r) for r in resent_files(lines).collect()]
+    assert resent == [("r/p/a", "f1.csv.resend2", "f1.csv", 3)]
