@@ -33,12 +33,16 @@ from loadcheck.llm.staging import staged
 
 #: Counters in a sketch; see `far_apart`.
 SKETCH = 64
+#: Parity bits of a set, in 64-bit words; see `_differing_bits`.
+PARITY_WORDS = 8
 #: Frequent shingles that steer the choice of segments, at most.
 FREQUENT = 200_000
 #: Ids of documents that are sent to every worker at most; more are joined by a shuffle.
 SENT_IDS = 1_000_000
 #: What one false candidate costs, in entries of the index.
 CANDIDATE_COST = 30.0
+#: The part of a set that is assumed to be frequent in the corpus (passages that many share).
+FREQUENT_SHARE = 1 / 3
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,14 +89,17 @@ class Band:
 
 
 def _expected_cost(size: float, sets: int, plain: int, spared: int, double: int) -> float:
-    """Index entries and chance matches of one set among so many, if shingles fall evenly."""
+    """Index entries and chance matches of one set among so many, if shingles fall evenly.
+
+    Segments without a rare shingle match by chance."""
     each = size / (plain + 2 * double)
-    empty = math.exp(-each)
+    rare = each * (1 - FREQUENT_SHARE)
+    empty = math.exp(-rare)
     mean, over, chance = plain * empty, plain * empty - spared, math.exp(-plain * empty)
     for x in range(spared):  # the expected number of empty segments beyond the spared ones
         over += (spared - x) * chance
         chance *= mean / (x + 1)
-    nearly = math.exp(-2 * each) * (1 + 2 * each)
+    nearly = math.exp(-2 * rare) * (1 + 2 * rare)
     matches = sets * (max(over, 0.0) * empty + double * nearly**2)
     return plain - spared + double * (1 + 2 * each) + CANDIDATE_COST * matches
 
@@ -159,8 +166,15 @@ def far_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(axis=1)
 
 
+def _differing_bits() -> str:
+    """SQL for another lower bound, cheap enough for a join condition. Each bit tells whether
+    an odd number of shingles falls into its part of the hash range, so one shingle more or
+    less changes one bit."""
+    return " + ".join(f"bit_count(get(pa, {k}) ^ get(pb, {k}))" for k in range(PARITY_WORDS))
+
+
 def describe(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, the set's number (node), its sketch, and on one row of every few
+    """doc_id, n_shingles, the set's number (node), its sketch and parity, and on one row of every few
     hundred the shingles that are frequent among them."""
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -169,6 +183,9 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
             own = np.repeat(np.arange(len(texts)), np.diff(bounds))
             counts = np.bincount(own * SKETCH + (codes >> np.uint64(58)).astype(np.int64), minlength=len(texts) * SKETCH)
             sketch = np.minimum(counts, 255).astype(np.uint8).tobytes()
+            bits = PARITY_WORDS * 64
+            odd = np.bincount(own * bits + (codes & np.uint64(bits - 1)).astype(np.int64), minlength=len(texts) * bits) % 2
+            parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
             distinct, times = np.unique(codes, return_counts=True)
             frequent = distinct[times >= max(4, len(texts) // 50)].view(np.int64)
             columns = [
@@ -176,12 +193,13 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
                 pa.array(np.diff(bounds), pa.int64()),
                 pa.array(set_codes(codes, bounds)),
                 pa.array([sketch[i : i + SKETCH] for i in range(0, len(sketch), SKETCH)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32()), pa.array(parity)),
                 pa.array([frequent] + [None] * (len(texts) - 1), pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch", "frequent"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch", "parity", "frequent"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), each, f"doc_id {kind}, n_shingles long, node long, sketch binary, frequent array<long>")
+    return map_batches(docs.select("doc_id", "text"), each, f"doc_id {kind}, n_shingles long, node long, sketch binary, parity array<long>, frequent array<long>")
 
 
 def _index(docs: DataFrame, width: int, percent: int, bands: list[Band], frequent: np.ndarray) -> DataFrame:
@@ -245,7 +263,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     docs = docs.select("doc_id", "text")
     described = staged(describe(docs, width))
     nodes = staged(
-        described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "parity")])
     )
     step = F.floor(F.pow(2.0, F.floor(F.log2("n_shingles") * 8) / 8))
     sizes = {int(r[0]): r[1] for r in nodes.groupBy(step).count().collect()}
@@ -263,8 +281,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         group = staged(components(links))
         rooted = shared.select("entry", "node").join(group, "node", "left")
         shared = _apart(rooted.withColumn("root", F.coalesce("root", "node")))
-    left, right = (shared.select("entry", F.col("node").alias(n), F.col("root").alias(f"r{n}")) for n in ("a", "b"))
-    pairs = left.join(right, "entry").where("a < b and ra != rb").select("a", "b").distinct()
+    shared = shared.join(nodes.select("node", "n_shingles", "parity"), "node")
+    left, right = (shared.select("entry", *[F.col(c).alias(f"{c[0]}{end}") for c in ("node", "root", "parity")], F.col("n_shingles").alias(f"size_{end}")) for end in ("a", "b"))
+    close = f"({_differing_bits()}) * {percent} <= {100 - percent} * least(size_a, size_b)"
+    pairs = left.alias("a").join(right.alias("b"), F.expr(f"a.entry = b.entry and na < nb and ra != rb and {close}"))
+    pairs = pairs.select(F.col("na").alias("a"), F.col("nb").alias("b")).distinct()
     group = components(_similar(pairs, nodes, docs, width, percent).unionByName(links))
     nodes = nodes.select("node", "doc_id").join(group, "node", "left").withColumn("root", F.coalesce("root", "node"))
     nodes = staged(nodes)
