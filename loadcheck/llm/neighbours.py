@@ -25,7 +25,7 @@ from loadcheck.llm.staging import staged
 #: Vectors that the tree is fitted on at most, and searches that calibrate it.
 SAMPLE_VECTORS, SAMPLE_SEARCHES = 20_000, 300
 #: Branches of a node, and sampled vectors in a leaf.
-BRANCHES, LEAF_VECTORS = 8, 40
+BRANCHES, LEAF_VECTORS = 8, 500
 #: Vectors and searches that one task compares at once at most, on average.
 BLOCK_VECTORS, BLOCK_SEARCHES = 20_000, 2_000
 
@@ -161,17 +161,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     def compare(near: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         parts = []
         if len(near) and len(asked):
-            ids, values = near["vec_id"].to_numpy(), np.stack(near["embedding"])
-            sizes = np.sqrt((values**2).sum(axis=1)).max()
-            for query, wanted in zip(asked["vec_id"], asked["embedding"], strict=True):
-                rough = np.where(ids == query, -np.inf, values @ wanted)
-                least = np.partition(rough, -k - 1)[-k - 1] if len(rough) > k + 1 else -np.inf
-                # The fast product may differ in the last digits between equal vectors.
-                at = np.flatnonzero((rough >= least - 1e-9 * sizes * np.linalg.norm(wanted)) & (rough > -np.inf))
-                score = (values[at] * wanted).sum(axis=1)
+            ids, values, wanted = near["vec_id"].to_numpy(), np.stack(near["embedding"]), np.stack(asked["embedding"])
+            rough = wanted @ values.T
+            rough[asked["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+            # The fast product may differ in the last digits between equal vectors.
+            slack = 1e-9 * np.linalg.norm(values, axis=1).max() * np.linalg.norm(wanted, axis=1)
+            least = np.partition(rough, -k, axis=1)[:, -k] - slack if len(ids) > k else np.full(len(wanted), -np.inf)
+            for query, row, own, bound in zip(asked["vec_id"], rough, wanted, least, strict=True):
+                at = np.flatnonzero((row >= bound) & (row > -np.inf))
+                score = (values[at] * own).sum(axis=1)
                 best = np.lexsort((ids[at], -score))[:k]
-                parts.append(pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": score[best]}))
-        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                parts.append((np.full(len(best), query), ids[at][best], score[best]))
+        columns = zip(*parts, strict=True) if parts else ([[]], [[]], [[]])
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, columns), strict=True)))
 
     key = ["leaf", "v", "q"]
     found = vectors.groupBy(key).cogroup(queries.groupBy(key)).applyInPandas(compare, "query_id long, vec_id long, score double")
