@@ -21,7 +21,7 @@ LEVELS = 40
 #: Lengths in words that part the strata.
 STRATA = (100, 1000)
 #: The share of good documents that all measures together may reject, and the risk of error.
-MOST_REJECTED, RISK = 0.03, 0.05
+MOST_REJECTED, RISK = 0.01, 0.05
 
 
 def _repeated_words() -> tuple[Column, Column, Column]:
@@ -91,7 +91,7 @@ def _stratum() -> Column:
 
 def binomial_tail(rejected: str, total: str, share: float) -> Column:
     """P(at most so many of `total` are rejected), if each is with probability `share`."""
-    log = f"ln((double({total}) - k + 1) / k) + ln({share} / (1 - {share}))"
+    log = f"ln((double({total}) - k + 1) / k * {share} / (1 - {share}))"
     # The sum runs in logarithms, from no rejected document upwards: the terms grow.
     start = f"named_struct('term', {total} * ln(1 - {share}), 'sum', {total} * ln(1 - {share}))"
     step = f"named_struct('term', a.term + {log}, 'sum', greatest(a.sum, a.term + {log}) + ln(1 + exp(-abs(a.sum - a.term - {log}))))"
@@ -123,16 +123,16 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, most: float = MOST
     return safe.groupBy("stratum", "measure").agg((F.min("level") + 1).alias("cutoff"))
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def apply_rules(docs: DataFrame, labels: DataFrame, most: float = MOST_REJECTED) -> DataFrame:
     """The counts of `measure`, base_failed and kept for every document.
 
     base_failed: under 10 words, or over a fifth of them in repeated runs. Other documents are
     kept unless a measure reaches its certified cutoff; with too few labels to certify any,
-    all are kept. Repeated rows are judged alike. Only doc_id and text of `docs` are used.
+    all are kept. `most` is the share of good documents that the measures may reject. Repeated rows are judged alike. Only doc_id and text of `docs` are used.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = staged(measure(docs)).withColumn("base_failed", failed)
-    cutoffs = certified_cutoffs(measured.where("not base_failed"), labels)
+    cutoffs = certified_cutoffs(measured.where("not base_failed"), labels, most)
     by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
     judged = measured.withColumn("stratum", _stratum()).join(F.broadcast(by_stratum), "stratum", "left")
     beyond = F.exists(_levels(), lambda x: F.coalesce(x["level"] >= F.col("cutoffs")[x["measure"]], F.lit(False)))
