@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcheck.operators.fingerprint import fingerprint
 from loadcheck.sources import sniff
 
 
@@ -44,27 +43,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """Landed files whose lines equal those of an earlier file of the same feed.
 
     One row per re-sent file: feed, file_name, resent_of (the earliest file with the same
-    lines, by arrival then name), n_lines.  Files are first grouped by a fingerprint of
-    their lines in order; each file is then checked line by line against the first file of
-    its group only (never all pairs), so a hash collision cannot make a false match; at
-    worst it could hide a re-send whose first file shares a group with other lines.
+    lines, by arrival then name), n_lines.  Files are compared by two 64-bit digests of
+    their numbered lines, which are summed up where the lines lie; no line is sorted.
     """
-    summary = fingerprint(lines, ["line"], ["line_no"], by=["feed", "file_name"])
-    arrived = lines.groupBy("feed", "file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    files = summary.join(arrived, ["feed", "file_name"])
-    group = Window.partitionBy("feed", "fingerprint", "n_rows").orderBy("arrived_at", "file_name")
-    ranked = files.withColumn("rank", F.row_number().over(group)).withColumn(
-        "resent_of", F.first("file_name").over(group)
+    digests = [F.bit_xor(F.xxhash64(F.lit(salt), "line_no", "line")).alias(f"digest_{salt}") for salt in (1, 2)]
+    files = lines.groupBy("feed", "file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("arrived_at").alias("arrived_at"), *digests
     )
-    candidates = ranked.where(F.col("rank") > 1).select("feed", "file_name", "resent_of", F.col("n_rows").alias("n_lines"))
-    mine = lines.select("feed", "file_name", "line_no", "line")
-    theirs = lines.select(
-        "feed", F.col("file_name").alias("resent_of"), "line_no", F.col("line").alias("original_line")
-    )
-    checked = (
-        candidates.join(mine, ["feed", "file_name"])
-        .join(theirs, ["feed", "resent_of", "line_no"], "left")
-        .groupBy("feed", "file_name", "resent_of", "n_lines")
-        .agg(F.sum(F.col("line").eqNullSafe(F.col("original_line")).cast("long")).alias("same"))
-    )
-    return checked.where(F.col("same") == F.col("n_lines")).select("feed", "file_name", "resent_of", "n_lines")
+    group = Window.partitionBy("feed", "digest_1", "digest_2", "n_lines").orderBy("arrived_at", "file_name")
+    ranked = files.withColumn("rank", F.row_number().over(group)).withColumn("resent_of", F.first("file_name").over(group))
+    return ranked.where(F.col("rank") > 1).select("feed", "file_name", "resent_of", "n_lines")

@@ -183,7 +183,8 @@ def load_and_verify(ctx: LoadContext, requests: DataFrame, expectations: DataFra
         status = "missing_target" if declaration is None else FAILED
         return spark.createDataFrame([(int(load_id), status, 0, None, expected, None)], LOAD_AND_VERIFY_SCHEMA)
     outcome = run_load_requests(ctx, requests.where(F.col("load_id") == F.lit(load_id))).collect()[0]
-    result = verify.verify_table(spark, expectations, r.expectation_id, _resolver(ctx.warehouse)).collect()[0]
+    own = expectations.withColumn("target_table", F.lit(r.target_table))
+    result = verify.verify_table(spark, own, r.expectation_id, _resolver(ctx.warehouse)).collect()[0]
     return spark.createDataFrame(
         [(int(load_id), outcome.status, int(outcome.rows_written), result.actual, result.expected, result.matches)],
         LOAD_AND_VERIFY_SCHEMA,

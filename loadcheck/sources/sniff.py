@@ -2,10 +2,10 @@
 
 Every feed of a landing zone keeps one dialect: a separator among ``,`` ``;`` ``|``, and
 a header line or none.  The dialect is read off the landed lines with two small
-aggregations: the separator is the candidate that splits most of a feed's first lines
+aggregations: the separator is the candidate that splits most of a feed's lines
 into the expected number of fields; a feed has a header when the first line of its files
 names the expected columns (case ignored, in order or reversed, after a byte-order mark).
-Only the first lines of each file are read (a pushed-down filter on ``line_no``).
+Every line counts, so a feed whose files begin with misleading lines is read correctly.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from loadcheck.sources.options import CsvDialect
 
 SEPARATORS = (",", ";", "|")
-SAMPLE_LINES = 20
 
 
 def _clean(line: F.Column) -> F.Column:
@@ -29,13 +28,13 @@ def _clean(line: F.Column) -> F.Column:
 def feed_dialects(lines: DataFrame, columns: Sequence[str], feed_prefix: str = "") -> DataFrame:
     """One row per feed (under ``feed_prefix``): feed, sep, header.
 
-    One aggregation per feed over its files' first lines: for each candidate separator,
+    One aggregation per feed over all its lines: for each candidate separator,
     how many lines split into the expected field count, and whether a first line names
     the expected columns.  The best-scoring separator wins (ties: the earlier candidate).
     """
     n = len(columns)
     names = [c.lower() for c in columns]
-    sample = lines.where((F.col("line_no") <= SAMPLE_LINES) & F.col("feed").startswith(feed_prefix))
+    landed = lines.where(F.col("feed").startswith(feed_prefix))
     text = _clean(F.col("line"))
     lowered = F.lower(text)
     aggs = []
@@ -46,7 +45,7 @@ def feed_dialects(lines: DataFrame, columns: Sequence[str], feed_prefix: str = "
         )
         aggs.append(F.sum(fits.cast("int")).alias(f"s{i}"))
         aggs.append(F.max(named.cast("int")).alias(f"h{i}"))
-    scored = sample.groupBy("feed").agg(*aggs)
+    scored = landed.groupBy("feed").agg(*aggs)
     best = F.lit(0)
     for i in range(1, len(SEPARATORS)):
         beats = F.lit(True)

@@ -13,8 +13,7 @@ columns are checked here, for a whole batch, before any row of it is stored.
 
 Writes bind batch columns to destination columns by name, never by position, and keep
 the destination's declared schema.  Save modes (any case): ``append``; ``overwrite``
-(replace every row; the batch is checked before stored rows are removed, but the
-replacement itself is not atomic); ``ignore`` and ``errorifexists`` (``error``,
+(replace every row; stored rows are removed only after the new ones are written whole); ``ignore`` and ``errorifexists`` (``error``,
 ``default``), which do nothing, or fail, on an existing destination and create a missing
 one from the batch.
 """
@@ -37,6 +36,8 @@ from loadcheck.sources.declarations import Declaration
 NAME_PROPERTY = "loadcheck.name"
 COLUMNS_PROPERTY = "loadcheck.columns"
 REQUIRED_PROPERTY = "loadcheck.required"
+#: Follows a destination's name while new content takes its place.
+REPLACED = "__replaced"
 
 _OVERWRITE_MODE_LOCK = threading.Lock()
 
@@ -126,6 +127,9 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         props = self._properties(name)
+        if props is None and self._properties(f"{name}{REPLACED}") is not None:
+            self.spark.sql(f"ALTER TABLE {self.identifier(name + REPLACED)} RENAME TO {self.identifier(name)}")
+            props = self._properties(name)
         return props is not None and props.get(NAME_PROPERTY) == name
 
     # ------------------------------------------------------------------ metadata
@@ -216,13 +220,17 @@ class Warehouse:
     def insert(self, name: str, batch: DataFrame, overwrite: bool = False, partitions_only: bool = False) -> None:
         """Insert a checked batch by column name (no required-column check here).
 
-        With ``overwrite``, every stored row is replaced; with ``partitions_only`` as well,
-        only the partitions the batch holds are (dynamic partition overwrite).
+        With ``overwrite``, every stored row is replaced (see :meth:`exchange`); with
+        ``partitions_only`` as well, only the partitions the batch holds are (dynamic
+        partition overwrite).
         """
+        if overwrite and not (partitions_only and self.partition_columns(name)):
+            self.exchange(name, batch)
+            return
         aligned = self.align(name, batch)
         target = self.identifier(name)
-        if not overwrite or not self.partition_columns(name):
-            aligned.write.insertInto(target, overwrite=overwrite)
+        if not overwrite:
+            aligned.write.insertInto(target)
             return
         # Which partitions an overwrite replaces is a session setting, read when the write
         # is planned; the batch's own session plans it (inside a streaming micro-batch it
@@ -231,12 +239,34 @@ class Warehouse:
         key = "spark.sql.sources.partitionOverwriteMode"
         with _OVERWRITE_MODE_LOCK:
             previous = conf.get(key)
-            conf.set(key, "dynamic" if partitions_only else "static")
+            conf.set(key, "dynamic")
             try:
                 aligned.write.insertInto(target, overwrite=True)
             finally:
                 conf.set(key, previous)
 
+    def exchange(self, name: str, content: DataFrame) -> None:
+        """Replace everything a destination holds.
+
+        The new content is written to a table of its own, which then takes the
+        destination's name; only then are the old rows dropped.  If the write fails, the
+        destination is as it was.  After a stop between the two renames, :meth:`exists`
+        finds the old table under its other name and puts it back.
+        """
+        target, old = self.identifier(name), self.identifier(f"{name}{REPLACED}")
+        fresh = self.identifier(f"{name}__fresh_{uuid.uuid4().hex[:12]}")
+        properties = self._table_properties(name, self.columns(name), self.required(name))
+        self.spark.sql(f"CREATE TABLE {fresh} LIKE {target} USING parquet TBLPROPERTIES ({properties})")
+        try:
+            self.align(name, content).write.insertInto(fresh)
+        except Exception:
+            self.spark.sql(f"DROP TABLE {fresh}")
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+        self.spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
+        self.spark.sql(f"DROP TABLE {old}")
+
     def write(
         self,
         name: str,
@@ -272,9 +302,8 @@ class Warehouse:
         Other rows stay, and running it again gives the same result.  When ``column`` is a
         partition column of the destination, only that partition is rewritten (dynamic
         partition overwrite), so the cost follows the load, not the table.  Otherwise the
-        new content is first written whole to a staging table (a job cannot read and
-        overwrite the same table), then moved into the destination; a stop during the
-        first step leaves the destination as it was.
+        whole table is written anew and exchanged (:meth:`exchange`); a stop at any point
+        loses no row.
         """
         rows, nulls = batch_stats(batch, self.required(name))
         if nulls:
@@ -285,11 +314,5 @@ class Warehouse:
             return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
         keep = self.read(name).where(~F.col(quote_name(column)).eqNullSafe(F.lit(value)))
         content = keep.unionByName(self.align(name, batch).select(*keep.columns))
-        staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-        self._ensure_database(staging)
-        content.write.format("parquet").saveAsTable(self.identifier(staging))
-        try:
-            self.insert(name, self.spark.table(self.identifier(staging)), overwrite=True)
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(staging)}")
+        self.exchange(name, content)
         return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)

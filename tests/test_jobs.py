@@ -50,6 +50,13 @@ def test_sniffed_dialects(spark):
     assert got == {"a/x": (";", True), "a/y": ("|", False)}
 
 
+def test_misleading_first_lines_do_not_decide_the_separator(spark):
+    # Made up for the test: each file begins with notes that split at commas.
+    rows = [("a/z", f, n, "note,one,two" if n <= 30 else f"{n};t;r") for f in ("f1", "f2") for n in range(1, 90)]
+    lines = spark.createDataFrame(rows, "feed string, file_name string, line_no int, line string")
+    assert sniff.dialect_of(lines, "a/z", ["id", "title", "ref"]).sep == ";"
+
+
 def test_quarantine_reasons_and_good_rows(spark, data_dir, scratch_dir):
     ctx, ds = staged(spark, os.path.join(data_dir, "sf0.001"), scratch_dir)
     requests = ds.table("load_requests")

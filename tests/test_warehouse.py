@@ -85,6 +85,34 @@ def test_replace_rows_of_one_load(spark, warehouse):
     assert sorted(map(tuple, warehouse.read(decl.name).collect())) == [("c", "T"), ("z", "S")]
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_failed_overwrite_keeps_stored_rows(spark, warehouse, partitioned):
+    decl = Declaration(
+        "finance.kept",
+        (DeclaredColumn(1, "v", "STRING", True, False), DeclaredColumn(2, "day", "STRING", False, partitioned)),
+    )
+    warehouse.create(decl)
+    warehouse.write(decl.name, spark.createDataFrame([("a", "1"), ("b", "2")], "v string, day string"), "append")
+    new = spark.createDataFrame([("z", "3"), ("y", "3")], "v string, day string")
+    failing = new.withColumn("v", F.expr("if(v = 'y', raise_error('stopped on purpose'), v)"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        warehouse.insert(decl.name, failing, overwrite=True)
+    assert sorted(map(tuple, warehouse.read(decl.name).collect())) == [("a", "1"), ("b", "2")]
+    warehouse.insert(decl.name, new, overwrite=True)
+    assert sorted(map(tuple, warehouse.read(decl.name).collect())) == [("y", "3"), ("z", "3")]
+    assert warehouse.required(decl.name) == ["day"]
+    assert warehouse.partition_columns(decl.name) == (["day"] if partitioned else [])
+
+
+def test_stop_between_renames_is_mended(spark, warehouse):
+    decl = Declaration("finance.stopped", (DeclaredColumn(1, "v", "STRING", True, False),))
+    warehouse.create(decl)
+    warehouse.write(decl.name, spark.createDataFrame([("a",)], "v string"), "append")
+    old = warehouse.identifier(decl.name + "__replaced")
+    spark.sql(f"ALTER TABLE {warehouse.identifier(decl.name)} RENAME TO {old}")
+    assert [r.v for r in warehouse.read(decl.name).collect()] == ["a"]
+
+
 def test_destination_schema_from_declarations(spark):
     rows = [
         ("t.x", 1, "a", "BIGINT", False, False),
