@@ -218,9 +218,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
     """Those pairs (a, b) of nodes whose whole sets are similar enough."""
 
     def near(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        size = np.minimum(batch.column("na").to_numpy(), batch.column("nb").to_numpy())
+        size = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("sa", "sb"))
-        close = far_apart(a, b) * percent <= (100 - percent) * size
+        close = far_apart(a, b) * (100 + percent) <= (100 - percent) * size
         yield batch.select(["a", "b"]).filter(pa.array(close))
 
     for end in ("a", "b"):
@@ -283,7 +283,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         shared = _apart(rooted.withColumn("root", F.coalesce("root", "node")))
     shared = shared.join(nodes.select("node", "n_shingles", "parity"), "node")
     left, right = (shared.select("entry", *[F.col(c).alias(f"{c[0]}{end}") for c in ("node", "root", "parity")], F.col("n_shingles").alias(f"size_{end}")) for end in ("a", "b"))
-    close = f"({_differing_bits()}) * {percent} <= {100 - percent} * least(size_a, size_b)"
+    close = f"({_differing_bits()}) * {100 + percent} <= {100 - percent} * (size_a + size_b)"
     pairs = left.alias("a").join(right.alias("b"), F.expr(f"a.entry = b.entry and na < nb and ra != rb and {close}"))
     pairs = pairs.select(F.col("na").alias("a"), F.col("nb").alias("b")).distinct()
     group = components(_similar(pairs, nodes, docs, width, percent).unionByName(links))
