@@ -25,6 +25,16 @@ class Items:
         return len(self.bounds) - 1
 
 
+def joined(parts: list[Items]) -> Items:
+    """The sequences of several sets of items in one."""
+    features, bounds, sequences = [], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+    for part in parts:
+        features.append(part.features)
+        sequences.append(part.sequences[1:] + len(np.concatenate(bounds)) - 1)
+        bounds.append(part.bounds[1:] + bounds[-1][-1])
+    return Items(np.concatenate(features), np.concatenate(bounds), np.concatenate(sequences))
+
+
 def forward_backward(scores: np.ndarray, sequences: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Label probabilities of each item, and the expected number of each pair of neighbours.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcheck.llm.crf import ChainModel, Items, fit
+from loadcheck.llm.crf import ChainModel, Items, fit, joined
 from loadcheck.llm.spans import LOWER, Texts, hashes, map_batches, text_slices, words
 from loadcheck.llm.tokens import LETTER, byte_classes
 
@@ -82,10 +82,9 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> ChainModel |
     stretches = [stretches[i] for i in rng.permutation(len(stretches))]
     chains = [stretches[i : i + 5] for i in range(0, len(stretches), 5)]
     column = pa.array([" ".join(x for x, _ in chain) for chain in chains], pa.string())
-    texts_ = next(text_slices(column, 1 << 40), None)
-    if texts_ is None:
+    if not chains:
         return None
-    items, _, _ = word_items(texts_)
+    items = joined([word_items(part)[0] for part in text_slices(column)])
     truth = np.array([k for chain in chains for x, k in chain for _ in WORD.findall(x)])
     return fit(items, truth, labels, FEATURES)
 

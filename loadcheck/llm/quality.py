@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcheck.llm.crf import ChainModel, Items, fit
+from loadcheck.llm.crf import ChainModel, Items, fit, joined
 from loadcheck.llm.spans import Texts, hashes, map_batches, text_slices, words
 from loadcheck.llm.tokens import LETTER, NUMBER, OTHER, byte_classes
 
@@ -92,11 +92,14 @@ def line_items(texts: Texts) -> tuple[Items, np.ndarray, np.ndarray]:
 
 def train(texts: list[str], good: list[int]) -> ChainModel | None:
     """Learn from whole-document labels, 1 for good; each line counts as its document does."""
-    slices = next(text_slices(pa.array(texts, pa.string()), 1 << 40), None)
-    if slices is None:
+    if not texts:
         return None
-    items, owner, _ = line_items(slices)
-    return fit(items, np.array(good)[owner], [0, 1], 3 * MEASURES * STEPS + 2, rounds=40)
+    parts, truth = [], []
+    for part in text_slices(pa.array(texts, pa.string())):
+        items, owner, _ = line_items(part)
+        parts.append(items)
+        truth.append(np.array(good)[part.first + owner])
+    return fit(joined(parts), np.concatenate(truth), [0, 1], 3 * MEASURES * STEPS + 2, rounds=40)
 
 
 def sample(docs: DataFrame, labels: DataFrame) -> ChainModel | None:
