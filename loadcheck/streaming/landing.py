@@ -10,16 +10,19 @@ ended.
 Each file of a micro-batch is one load: its lines are parsed with the destination's
 schema less the load-id column (:mod:`loadcheck.sources.csvread`), stamped with its own
 load id, checked whole for nulls in required columns, and the accepted files are appended
-in one write.  Load ids derive from the batch timestamp, which ``current_timestamp()``
-takes from the engine's offset log, so a batch replayed after a stop gets the same ids; a
-file whose rows are already stored (the stop came after the write, before the commit) is
-recognised by its id and skipped.  Every file is therefore written exactly once.
-Generated ids grow with time, so the check reads little beyond the newest row groups.
+in one write.
+
+Every file is written exactly once.  Before a batch is written, a ledger table records each
+of its files with a load id that no stored row has, and the rows to be stored.  A batch that
+is replayed after a stop finds itself in the ledger and counts the rows stored under its
+ids: complete files are skipped, missing ones written, and what is left of a write that
+stopped half-way is replaced.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from loadcheck.functions.snapshot import generate_snapshot_id
 from loadcheck.functions.text import quote_name
 from loadcheck.plans.load import LoadContext
 from loadcheck.sources import csvread
-from loadcheck.sources.declarations import lookup
+from loadcheck.sources.declarations import Declaration, DeclaredColumn, lookup
 from loadcheck.sources.options import CsvDialect
 from loadcheck.warehouse import required_nulls
 
@@ -38,6 +41,9 @@ _TS = "_lc_batch_ms"
 _STOP = "loadcheck stream stopped after its batch budget"
 
 
+_LEDGER_COLUMNS = {"batch_id": "bigint", "file_name": "string", "snapshot_id": "string", "stamped_ms": "bigint", "n_rows": "bigint", "rejected": "boolean"}
+
+
 class _Budget:
     def __init__(self, batches: int | None):
         self.left = batches
@@ -58,22 +64,35 @@ def run_feed_stream(
     writing its last batch but before committing it).
 
     A micro-batch takes up to ``files_per_batch`` new files.  Each file is its own load:
-    files of a batch are ordered by arrival and name, and file i is stamped with the id
-    generated from the batch's start time plus i milliseconds, so ids stay distinct and a
-    replayed batch gets the same ones.  Returns a log of this call's loads: batch_id,
-    file_name, snapshot_id, status, rows.
+    files of a batch are ordered by arrival and name, and stamped with ids generated from
+    successive milliseconds, from the batch's start time or the first later one that is
+    free.  ``progress`` names the stream: runs with the same folder continue one another.
+    Returns a log of this call's loads: batch_id, file_name, snapshot_id, status (loaded,
+    rejected, or already_written by a stopped run), rows.
     """
     spark, warehouse = ctx.spark, ctx.warehouse
     declaration = lookup(ctx.declarations, target)
     if declaration is None or not warehouse.exists(target):
         raise LookupError(f"destination {target!r} does not exist")
-    if files_per_batch < 1 or files_per_batch > 1000:
-        raise ValueError("files_per_batch must be between 1 and 1000")
+    if files_per_batch < 1:
+        raise ValueError("files_per_batch must be at least 1")
+    ledger = f"loadcheck_runs.stream_{hashlib.sha256(progress.encode()).hexdigest()[:16]}"
+    if not warehouse.exists(ledger):
+        columns = (DeclaredColumn(i, n, t, True, False) for i, (n, t) in enumerate(_LEDGER_COLUMNS.items(), 1))
+        warehouse.create(Declaration(ledger, tuple(columns)))
     schema = declaration.schema([column])
     budget = _Budget(max_batches)
     log: list[dict] = []
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def stored_rows(ids: list[str]) -> dict[str, int]:
+        rows = warehouse.read(target).where(F.col(quote_name(column)).isin(ids))
+        return {r[0]: r[1] for r in rows.groupBy(quote_name(column)).count().collect()}
+
+    def recorded(batch_id: int) -> list:
+        return warehouse.read(ledger).where(F.col("batch_id") == batch_id).orderBy("stamped_ms").collect()
+
+    def planned(batch: DataFrame, batch_id: int, rows: DataFrame) -> None:
+        """Record the files of a new batch, their load ids and their rows in the ledger."""
         files = (
             batch.groupBy("file_name")
             .agg(F.min("arrived_at").alias("arrived_at"), F.min(_TS).alias("ts"))
@@ -82,51 +101,53 @@ def run_feed_stream(
         )
         if not files:
             return
-        started = min(f.ts for f in files)
-        ids = {
-            f.file_name: generate_snapshot_id(
-                _dt.datetime.fromtimestamp((started + i) / 1000.0, tz=_dt.timezone.utc)
-            )
-            for i, f in enumerate(files)
-        }
-        stored = (
-            warehouse.read(target)
-            .where(F.col(quote_name(column)).isin(list(ids.values())))
-            .select(column)
-            .distinct()
-            .collect()
-        )
-        written = {r[0] for r in stored}
-        todo = [name for name, sid in ids.items() if sid not in written]
-        for name in ids:
-            if name not in todo:
-                log.append({"batch_id": batch_id, "file_name": name, "snapshot_id": ids[name], "status": "already_written", "rows": 0})
+        flagged = rows.withColumn("_lc_null", required_nulls(rows, [c for c in declaration.required if c != column]))
+        counted = flagged.groupBy(csvread.FILE).agg(F.count(F.lit(1)), F.sum("_lc_null")).collect()
+        stats = {r[0]: (r[1], r[2] > 0) for r in counted}
+        last = warehouse.read(ledger).agg(F.max("stamped_ms")).first()[0]
+        started = max(min(f.ts for f in files), (last or 0) + 1)
+
+        def load_ids() -> list[str]:
+            times = (_dt.datetime.fromtimestamp((started + i) / 1000.0, tz=_dt.timezone.utc) for i in range(len(files)))
+            return [generate_snapshot_id(t) for t in times]
+
+        while stored_rows(load_ids()):
+            started += len(files)
+        entries = [
+            (batch_id, f.file_name, load_id, started + i, *stats.get(f.file_name, (0, False)))
+            for i, (f, load_id) in enumerate(zip(files, load_ids(), strict=True))
+        ]
+        schema = ", ".join(f"{n} {t}" for n, t in _LEDGER_COLUMNS.items())
+        # One file, so that a batch is in the ledger as a whole or not at all.
+        warehouse.insert(ledger, spark.createDataFrame(entries, schema).coalesce(1))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = csvread.read_landed(batch.drop(_TS), schema, dialect).kept()
+        entries = recorded(batch_id)
+        replayed = bool(entries)
+        if not replayed:
+            planned(batch, batch_id, rows)
+            entries = recorded(batch_id)
+        stored = stored_rows([e.snapshot_id for e in entries]) if replayed else {}
+        todo, partial = {}, []
+        for e in entries:
+            found = stored.get(e.snapshot_id, 0)
+            complete = replayed and (e.rejected or found == e.n_rows)
+            if not complete and not e.rejected:
+                todo[e.file_name] = e.snapshot_id
+                partial += [e.snapshot_id] if found else []
+            status = "already_written" if complete else "rejected" if e.rejected else "loaded"
+            n = e.n_rows if status == "loaded" else 0
+            log.append({"batch_id": batch_id, "file_name": e.file_name, "snapshot_id": e.snapshot_id, "status": status, "rows": n})
         if todo:
-            stamp = F.create_map(*[x for name in todo for x in (F.lit(name), F.lit(ids[name]))])
-            lines = batch.where(F.col("file_name").isin(todo)).drop(_TS)
-            rows = csvread.read_landed(lines, schema, dialect).kept()
-            rows = rows.withColumn(column, stamp[F.col(csvread.FILE)])
-            flagged = rows.withColumn("_lc_null", required_nulls(rows, declaration.required))
-            stats = {
-                r[csvread.FILE]: (int(r.n), int(r.z or 0))
-                for r in flagged.groupBy(csvread.FILE)
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("_lc_null").alias("z"))
-                .collect()
-            }
-            accepted = [name for name in todo if stats.get(name, (0, 0))[1] == 0]
-            if accepted:
-                warehouse.insert(
-                    target,
-                    rows.where(F.col(csvread.FILE).isin(accepted)).select(
-                        *[quote_name(c) for c in declaration.column_names]
-                    ),
-                )
-            for name in todo:
-                n, nulls = stats.get(name, (0, 0))
-                status = "rejected" if nulls else "loaded"
-                log.append(
-                    {"batch_id": batch_id, "file_name": name, "snapshot_id": ids[name], "status": status, "rows": 0 if nulls else n}
-                )
+            stamp = F.create_map(*[F.lit(x) for pair in todo.items() for x in pair])
+            batch_rows = rows.where(F.col(csvread.FILE).isin(list(todo))).withColumn(column, stamp[F.col(csvread.FILE)])
+            batch_rows = batch_rows.select(*[quote_name(c) for c in declaration.column_names])
+            if partial:
+                others = warehouse.read(target).where(~F.coalesce(F.col(quote_name(column)).isin(partial), F.lit(False)))
+                warehouse.exchange(target, others.unionByName(batch_rows))
+            else:
+                warehouse.insert(target, batch_rows)
         if budget.left is not None:
             budget.left -= 1
             if budget.left <= 0:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loadcheck.operators.fingerprint import fingerprint
 from loadcheck.plans import writes
-from loadcheck.plans.dataset import LEDGER, Dataset
+from loadcheck.plans.dataset import LEDGER, PARTY, Dataset
+from loadcheck.sources.declarations import lookup
+from loadcheck.sources.options import CsvDialect
 from loadcheck.streaming import fingerprints, landing
 from loadcheck.warehouse import Warehouse
 from tests.test_load import staged
@@ -41,6 +43,35 @@ def test_restarted_stream_writes_each_file_once(spark, data_dir, scratch_dir):
     assert loaded == sum(r.rows_written for r in report)
 
 
+def test_replay_replaces_a_half_written_load_and_spares_others(spark, data_dir, scratch_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    ctx, ds = staged(spark, folder, os.path.join(scratch_dir, "wh"))
+    declaration = lookup(ds.declarations, PARTY)
+    schema = declaration.schema(["snapshot_id"])
+    # Made-up landing files whose rows are all accepted.
+    line = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(len(schema))), lambda i: F.lit("")), "|")
+    lines = spark.range(0, 60, 1, 1).select(
+        F.col("id").alias("line_id"), F.lit("made/up").alias("feed"), F.concat(F.lit("f"), F.col("id") % 3).alias("file_name"),
+        (F.floor(F.col("id") / 3) + 1).cast("int").alias("line_no"), F.concat(F.col("id").cast("string"), line).alias("line"),
+        F.to_timestamp_ntz(F.lit("2026-01-01 00:00:00")).alias("arrived_at"),
+    )
+    source = stage_feed(lines, "made/up", os.path.join(scratch_dir, "landing"))
+    dialect, progress = CsvDialect(sep="|"), os.path.join(scratch_dir, "progress")
+    before = ctx.warehouse.read(PARTY).count()
+    first = landing.run_feed_stream(ctx, source, dialect, PARTY, progress, max_batches=1, files_per_batch=1)
+    stored = ctx.warehouse.read(PARTY)
+    own = F.col("snapshot_id") == first[0]["snapshot_id"]
+    assert stored.where(own).count() == 20
+    # Take away a part of the load, as a stop in the middle of a commit leaves it.
+    ctx.warehouse.exchange(PARTY, stored.where(~F.coalesce(own, F.lit(False))).union(stored.where(own).limit(7)))
+    rest = landing.run_feed_stream(ctx, source, dialect, PARTY, progress, files_per_batch=1)
+    assert [e["status"] for e in rest] == ["loaded"] * 3
+    after = ctx.warehouse.read(PARTY)
+    assert after.count() == before + 60
+    ids = [e["snapshot_id"] for e in rest]
+    assert [r[0] for r in after.where(F.col("snapshot_id").isin(ids)).groupBy("snapshot_id").count().select("count").collect()] == [20] * 3
+
+
 def test_stream_fingerprints_equal_batch(spark, data_dir, scratch_dir):
     ledger = Dataset(spark, os.path.join(data_dir, "sf0.001")).table("ledger_entries")
     source = os.path.join(scratch_dir, "appends")
