@@ -45,6 +45,7 @@ the run.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -221,9 +222,9 @@ def _plans(spark: SparkSession, requests: DataFrame) -> tuple[DataFrame, dict[st
     dialects, schemas = {}, {}
     for r in rows:
         d = resolve_dialect(r.with_header, r.csv_options)
-        dialects[r._lc_dkey] = (r._lc_dkey, d.sep, d.multiline, d.header, d.mode)
+        dialects[r._lc_dkey] = (r._lc_dkey, d.sep, d.multiline, d.header, d.mode, json.dumps(d.extra))
         schemas[r._lc_skey] = (r.target_table, tuple(r.exclude_columns or ()))
-    schema = "_lc_dkey STRING, _lc_sep STRING, _lc_multiline BOOLEAN, _lc_header BOOLEAN, _lc_csv_mode STRING"
+    schema = "_lc_dkey STRING, _lc_sep STRING, _lc_multiline BOOLEAN, _lc_header BOOLEAN, _lc_csv_mode STRING, _lc_extra STRING"
     return spark.createDataFrame(list(dialects.values()), schema), schemas
 
 
@@ -268,7 +269,7 @@ def run_load_requests(
     # partitioned by parse branch (separator, record mode, read schema), so that each
     # branch below reads only its own lines.
     carry = [_LOAD, "_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode"]
-    branch_keys = ["_lc_sep", "_lc_multiline", "_lc_skey"]
+    branch_keys = ["_lc_sep", "_lc_multiline", "_lc_extra", "_lc_skey"]
     files_name = f"loadcheck_runs.files_{run}"
     warehouse.create_from(files_name, _request_files(ctx.lines, to_read, carry + branch_keys))
     request_files = warehouse.read(files_name).withColumn("_lc_branch", F.xxhash64(*branch_keys))
@@ -282,8 +283,8 @@ def run_load_requests(
         target, exclude = schemas[b._lc_skey]
         declaration = declared[target]
         schema = declaration.schema(exclude)
-        dialect = CsvDialect(sep=b._lc_sep, multiline=b._lc_multiline)
-        branch_id = F.xxhash64(F.lit(b._lc_sep), F.lit(b._lc_multiline), F.lit(b._lc_skey))
+        dialect = CsvDialect(sep=b._lc_sep, multiline=b._lc_multiline, extra=tuple(map(tuple, json.loads(b._lc_extra))))
+        branch_id = F.xxhash64(*[F.lit(b[k]) for k in branch_keys])
         part = matched.where(F.col("_lc_branch") == branch_id)
         line_carry = [c for c in carry if c != "_lc_header"]
         records = csvread.landed_records(part, dialect, carry=line_carry, header_column="_lc_header")
@@ -406,7 +407,9 @@ def load_path(
     """Load CSV files on storage (a file or a folder) into an existing destination.
 
     The destination's declared column order (less ``exclude``) is the read schema; the
-    destination must exist under exactly that name, or nothing is read.  Returns the
+    destination must exist under exactly that name, or nothing is read.  With a
+    :class:`loadcheck.warehouse.CatalogTables`, any table of the catalog can be the
+    destination.  Returns the
     write outcome (:class:`loadcheck.warehouse.WriteOutcome`).
     """
     from loadcheck.operators.columns import stamp_snapshot

@@ -65,15 +65,17 @@ def _string_schema_ddl(n: int) -> str:
     return ", ".join(fields + [f"{CORRUPT} STRING"])
 
 
-def _quote_pattern(sep: str) -> str:
+def _quote_pattern(sep: str, quote: str) -> str:
     """Regex for structural quotes: one opening a field, or one closing it."""
-    s = re.escape(sep)
-    return f'(?:^|(?<={s}))"|"(?={s}|$)'
+    s, q = re.escape(sep), re.escape(quote)
+    return f"(?:^|(?<={s})){q}|{q}(?={s}|$)"
 
 
-def quote_count(text: Column, sep: str) -> Column:
-    """How many quotes in a line open or close a quoted field."""
-    return F.length(text) - F.length(F.regexp_replace(text, _quote_pattern(sep), ""))
+def quote_count(text: Column, sep: str, quote: str = '"') -> Column:
+    """How many quotes in a line open or close a quoted field (none without a quote character)."""
+    if not quote:
+        return F.lit(0)
+    return F.length(text) - F.length(F.regexp_replace(text, _quote_pattern(sep, quote), ""))
 
 
 # ---------------------------------------------------------------------------
@@ -115,8 +117,11 @@ def landed_records(
     """
     carry = list(carry)
     text = F.regexp_replace(F.col("line"), "\r$", "")
+    comment = dict(dialect.extra).get("comment")
+    if comment:
+        lines = lines.where(~F.col("line").startswith(comment))
     base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
-    quotes = quote_count(F.col("text"), dialect.sep)
+    quotes = quote_count(F.col("text"), dialect.sep, dialect.quote)
     if header_column is not None:
         carry = [*carry, header_column]
         base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
@@ -152,11 +157,14 @@ def landed_records(
     return records.where(F.col("text") != "")
 
 
-def _typed(raw: DataFrame, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+def _typed(raw: DataFrame, schema: T.StructType, keep: Sequence[str], dialect: CsvDialect) -> DataFrame:
     """Typed columns from the raw text fields, plus the validity flags (one SQL projection)."""
     values, fits = [], []
+    # With a null text of its own, Spark no longer reads an empty field as null.
+    own_null = "nullvalue" in dict(dialect.extra)
     for i, field in enumerate(schema.fields):
-        value, ok = parse_field_sql(_raw_name(i), field.dataType)
+        text = f"nullif({_raw_name(i)}, '')" if own_null else _raw_name(i)
+        value, ok = parse_field_sql(text, field.dataType)
         values.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}")
         fits.append(ok)
     values_ok = " AND ".join(fits) if fits else "true"
@@ -183,10 +191,10 @@ def parse_records(
         F.from_csv(
             F.col("text"),
             _string_schema_ddl(len(schema.fields)),
-            {"sep": dialect.sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+            {**dialect.line_options(), "sep": dialect.sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
         ).alias("r"),
     ).select(*carry, FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE, "r.*")
-    return _typed(parsed, schema, [*carry, FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE])
+    return _typed(parsed, schema, [*carry, FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE], dialect)
 
 
 def malformed(frame: DataFrame) -> Column:
@@ -269,6 +277,7 @@ def read_csv_files(
     """
     raw = (
         spark.read.schema(_string_schema_ddl(len(schema.fields)))
+        .options(**dict(dialect.extra))
         .option("sep", dialect.sep)
         .option("header", str(dialect.header).lower())
         .option("multiLine", str(dialect.multiline).lower())
@@ -286,7 +295,7 @@ def read_csv_files(
     )
     if num_partitions is not None:
         raw = repartition_rows(raw, num_partitions)
-    return CsvRead(_typed(raw, schema, [FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE]), schema, dialect)
+    return CsvRead(_typed(raw, schema, [FEED, FILE, LINE_NO, RECORD, OPEN_QUOTE], dialect), schema, dialect)
 
 
 def repartition_rows(df: DataFrame, n: int) -> DataFrame:

@@ -1,9 +1,11 @@
-"""CSV dialect of a load: separator, header, parse mode, multi-line records.
+"""CSV dialect of a load: separator, header, parse mode, multi-line records, reader options.
 
 A load names its dialect in two places: a separate header flag,
 and a list of pass-through reader options.  An option ``header`` wins over the flag; with
 neither, there is no header.  Option keys match without regard to case, and ``true`` /
 ``false`` values in any case.  An unknown parse mode reads permissively, as Spark does.
+Every other option (``quote``, ``escape``, ``encoding``, ``nullValue``, ``comment``, ...) goes
+to Spark's CSV reader as it is, except those that would change the imposed schema.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ PERMISSIVE = "PERMISSIVE"
 DROPMALFORMED = "DROPMALFORMED"
 FAILFAST = "FAILFAST"
 MODES = (PERMISSIVE, DROPMALFORMED, FAILFAST)
+# Options that the imposed schema and its bookkeeping decide.
+_OWN = ("inferschema", "enforceschema", "columnnameofcorruptrecord", "columnpruning")
+# Options about files; lines that are already text have no use for them.
+_FILE_ONLY = ("encoding", "charset", "linesep", "pathglobfilter", "recursivefilelookup", "modifiedbefore", "modifiedafter", "compression")
 
 
 @dataclass(frozen=True)
@@ -23,6 +29,16 @@ class CsvDialect:
     header: bool = False
     mode: str = PERMISSIVE
     multiline: bool = False
+    #: Other reader options as (lower-case key, value), sorted by key.
+    extra: tuple[tuple[str, str], ...] = ()
+
+    @property
+    def quote(self) -> str:
+        return dict(self.extra).get("quote", '"')
+
+    def line_options(self) -> dict[str, str]:
+        """The other options that apply to single lines."""
+        return {k: v for k, v in self.extra if k not in _FILE_ONLY}
 
 
 def _flag(value: str | bool | None) -> bool | None:
@@ -57,6 +73,7 @@ def option_pairs(options: Mapping[str, str] | Iterable | None) -> list[tuple[str
 def resolve_dialect(with_header: bool | None = None, options=None) -> CsvDialect:
     """The dialect from a header flag (None = unset) and pass-through options."""
     sep, header, mode, multiline = ",", with_header, PERMISSIVE, False
+    extra = {}
     for key, value in option_pairs(options):
         k = key.strip().lower()
         if k in ("sep", "delimiter"):
@@ -69,4 +86,6 @@ def resolve_dialect(with_header: bool | None = None, options=None) -> CsvDialect
             mode = upper if upper in MODES else PERMISSIVE
         elif k == "multiline":
             multiline = bool(_flag(value))
-    return CsvDialect(sep=sep, header=bool(header), mode=mode, multiline=multiline)
+        elif k not in _OWN and value is not None:
+            extra[k] = str(value)
+    return CsvDialect(sep=sep, header=bool(header), mode=mode, multiline=multiline, extra=tuple(sorted(extra.items())))

@@ -217,6 +217,12 @@ class Warehouse:
                 cols.append(F.col(quote_name(src)).cast(field.dataType).alias(field.name))
         return batch.select(*cols)
 
+    def _balanced(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of a partitioned destination, gathered by partition before a write, so that the
+        number of files follows the data; adaptive execution splits large partitions."""
+        columns = self.partition_columns(name)
+        return rows.hint("rebalance", *map(quote_name, columns)) if columns else rows
+
     def insert(self, name: str, batch: DataFrame, overwrite: bool = False, partitions_only: bool = False) -> None:
         """Insert a checked batch by column name (no required-column check here).
 
@@ -227,7 +233,7 @@ class Warehouse:
         if overwrite and not (partitions_only and self.partition_columns(name)):
             self.exchange(name, batch)
             return
-        aligned = self.align(name, batch)
+        aligned = self._balanced(name, self.align(name, batch))
         target = self.identifier(name)
         if not overwrite:
             aligned.write.insertInto(target)
@@ -258,7 +264,7 @@ class Warehouse:
         properties = self._table_properties(name, self.columns(name), self.required(name))
         self.spark.sql(f"CREATE TABLE {fresh} LIKE {target} USING parquet TBLPROPERTIES ({properties})")
         try:
-            self.align(name, content).write.insertInto(fresh)
+            self._balanced(name, self.align(name, content)).write.insertInto(fresh)
         except Exception:
             self.spark.sql(f"DROP TABLE {fresh}")
             raise
@@ -316,3 +322,41 @@ class Warehouse:
         content = keep.unionByName(self.align(name, batch).select(*keep.columns))
         self.exchange(name, content)
         return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
+
+
+class CatalogTables(Warehouse):
+    """Any tables of the session's catalog as destinations, whoever created them.
+
+    A destination's name is the table's name, ``database.table`` or ``table``.  Its columns
+    bind in the table's own order, and those that the catalog lists as not nullable are
+    required.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def identifier(self, name: str) -> str:
+        return ".".join(quote_name(part) for part in name.split("."))
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.identifier(name))
+
+    def required(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.identifier(name)) if not c.nullable]
+
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.identifier(name)) if c.isPartition]
+
+    def _ensure_database(self, name: str) -> None:
+        """Databases of other owners are not created here."""
+
+    def exchange(self, name: str, content: DataFrame) -> None:
+        """Replace everything in a table with Spark's own overwrite, which keeps the table's
+        format, location and properties."""
+        self._balanced(name, self.align(name, content)).write.insertInto(self.identifier(name), overwrite=True)
+
+    def replace_rows(self, name: str, batch: DataFrame, column: str, value: str) -> WriteOutcome:
+        """Only for a partition column: a table can't be overwritten with its own rows."""
+        if column not in self.partition_columns(name):
+            raise ValueError(f"{column!r} is no partition column of {name!r}")
+        return super().replace_rows(name, batch, column, value)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcheck.plans.load import load_path
 from loadcheck.sources import csvread
 from loadcheck.sources.options import CsvDialect, resolve_dialect
+from loadcheck.warehouse import CatalogTables
 
 SCHEMA = T.StructType(
     [
@@ -173,3 +175,30 @@ def test_single_line_read_has_no_shuffle_unless_repartitioned(spark, scratch_dir
     assert "Exchange" in _plan(spread) and spread.rdd.getNumPartitions() == 3
     with pytest.raises(ValueError):
         csvread.repartition_rows(read.rows(), 0)
+
+
+def test_other_reader_options_reach_the_parser(spark, scratch_dir):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType())])
+    # Made-up lines: another quote character and null text, comments, an empty number.
+    lines = ["# made up", "'Jos\u00e9;x';1", "NA;NA", "b;"]
+    options = {"sep": ";", "quote": "'", "nullValue": "NA", "comment": "#", "encoding": "ISO-8859-1"}
+    want = [("Jos\u00e9;x", 1), (None, None), ("b", None)]
+    dialect = resolve_dialect(False, options)
+    assert list(map(tuple, csvread.read_landed(landed(spark, lines), schema, dialect).rows().collect())) == want
+    path = os.path.join(scratch_dir, "latin.csv")
+    with open(path, "w", encoding="latin-1") as out:
+        out.write("\n".join(lines))
+    assert list(map(tuple, csvread.read_csv_files(spark, path, schema, dialect).rows().collect())) == want
+
+
+def test_load_into_a_table_that_others_created(spark, scratch_dir):
+    spark.sql("CREATE TABLE plain_people (name STRING, n INT) USING parquet")
+    path = os.path.join(scratch_dir, "people.csv")
+    with open(path, "w") as out:
+        out.write("a,1\nb,2\n")
+    tables = CatalogTables(spark)
+    for mode, rows in (("append", 2), ("append", 4), ("overwrite", 2)):
+        assert load_path(spark, tables, "plain_people", path, mode=mode).status == "loaded"
+        assert tables.read("plain_people").count() == rows
+    assert load_path(spark, tables, "no_people", path).status == "missing_target"
+    spark.sql("DROP TABLE plain_people")
