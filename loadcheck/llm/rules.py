@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Every document gets a few measures, counted by Spark expressions over its whole text. A
-measure rejects a document beyond a cutoff. The cutoffs are the strictest ones that are safe:
-for each stratum of document lengths, measure and possible cutoff, the exact binomial test
-says how unlikely the few rejected good documents would be if the rule rejected more than the
-allowed share of all good documents. The level is divided by the number of tests, so that
-with the wanted confidence every certified cutoff keeps its promise at once.
+measure rejects a document beyond a cutoff. The cutoffs are the strictest ones that are safe.
+In each stratum of document lengths, half of the labelled good documents put all possible
+sets of cutoffs in order, from the mildest to the strictest. The exact binomial test then says
+for each set how unlikely the few rejected documents of the other half would be if the set
+rejected more than the allowed share of good documents. As the order is fixed before the test
+and each set rejects all that milder ones do, tests up to the first failure need no correction
+for their number; the risk is divided by the number of strata only.
 """
 
 from __future__ import annotations
@@ -105,22 +107,33 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, most: float = MOST
     of them says so. Only good documents are needed, and all of them count.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    levels = measured.join(good, "doc_id").select(_stratum().alias("stratum"), F.explode(_levels()).alias("l")).select("stratum", "l.*")
-    counted = levels.groupBy("stratum", "measure", "level").count()
-    every = Window.partitionBy("stratum", "measure")
-    above = every.orderBy(F.desc("level"))
-    # `rejected` counts what lies above a level: the cutoff is the next one.
-    tested = counted.select(
+    halves = measured.join(good, "doc_id").select((F.xxhash64("doc_id") % 2 == 0).alias("orders"), _stratum().alias("stratum"), _levels().alias("levels"))
+    counted = halves.where("orders").select("stratum", F.explode("levels").alias("l")).groupBy("stratum", "l.measure", "l.level").count()
+    # `reached` counts the ordering half's documents at a level or above it.
+    from_above = Window.partitionBy("stratum", "measure").orderBy(F.desc("level"))
+    seen = staged(counted.withColumn("reached", F.sum("count").over(from_above)))
+    by_stratum = seen.groupBy("stratum").agg(F.collect_list(F.struct("measure", "level", "reached")).alias("seen"))
+    # A document's step is the least number reached at the level of one of its measures.
+    reached = "coalesce(array_max(transform(filter(seen, s -> s.measure = l.measure and s.level >= l.level), s -> s.reached)), 0L)"
+    steps = (
+        halves.where("not orders")
+        .join(F.broadcast(by_stratum), "stratum")
+        .select("stratum", F.expr(f"array_min(transform(levels, l -> {reached}))").alias("step"))
+        .groupBy("stratum", "step")
+        .count()
+    )
+    every = Window.partitionBy("stratum")
+    # `rejected` counts the documents of lower steps: those of this step are the first to stay.
+    tested = steps.select(
         "stratum",
-        "measure",
-        F.coalesce(F.sum("count").over(above.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("rejected"),
-        "level",
+        "step",
+        F.coalesce(F.sum("count").over(every.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("rejected"),
         F.sum("count").over(every).alias("total"),
     )
-    measures = 6
-    share, level = most / measures, risk / (measures * (len(STRATA) + 1) * (LEVELS + 1))
-    safe = tested.where(F.col("rejected") < share * F.col("total")).where(binomial_tail("rejected", "total", share) <= level)
-    return safe.groupBy("stratum", "measure").agg((F.min("level") + 1).alias("cutoff"))
+    unlikely = binomial_tail("rejected", "total", most) <= risk / (len(STRATA) + 1)
+    safe = tested.where(F.col("rejected") < most * F.col("total")).where(unlikely).groupBy("stratum").agg(F.max("step").alias("step"))
+    stay = seen.join(F.broadcast(safe.where("step > 0")), "stratum").where("reached >= step")
+    return stay.groupBy("stratum", "measure").agg((F.max("level") + 1).alias("cutoff"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, most: float = MOST_REJECTED) -> DataFrame:

@@ -126,8 +126,8 @@ def test_cutoffs_reject_bad_and_keep_good_documents(spark):
     texts = [f"{good} {i} {i * 7} {i * 13}" for i in range(3000)] + ["### $$$ %%% && ## $$ %% ### $$ && ** || a b " + str(i) for i in range(40)]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, int(i < 3000)) for i in range(len(texts))], "doc_id long, quality int")
-    kept = {r.doc_id for r in rules.apply_rules(docs, labels, most=0.03).where("kept").collect()}
-    assert max(kept) < 3000 and len(kept) >= 0.97 * 3000
+    kept = {r.doc_id for r in rules.apply_rules(docs, labels).where("kept").collect()}
+    assert max(kept) < 3000 and len(kept) >= 0.99 * 3000
     assert rules.apply_rules(docs, labels.limit(0)).where("kept or base_failed").count() == len(texts)
 
 
