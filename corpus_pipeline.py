@@ -30,16 +30,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest doc_id."""
-    groups = shingles.similar_groups(docs, width=5, percent=80)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: one with the smallest doc_id, null being the largest.
+
+    A document is known by doc_id and text, so those without a doc_id are told apart.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = shingles.similar_groups(docs.select(key.alias("doc_id"), "text"), width=5, percent=80)
+    found = groups.groupBy("doc_id").agg(F.max(F.expr("component_id != doc_id")).alias("_copy"), F.count("*").alias("_rows"))
+    special = staged(found.where("_copy or _rows > 1").withColumnRenamed("doc_id", "_key"))
+    keyed = docs.withColumn("_key", key)
+    single = keyed.join(special, "_key", "left_anti").select(docs.columns)
+    repeated = keyed.join(special.where("not _copy"), "_key", "left_semi")
+    return single.unionByName(repeated.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep, cut or leave out documents as the mix of sources takes them."""
-    shares = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("taken > 0").select("doc_id", "size", "taken")
-    return mixing.take_words(docs, shares).select(docs.columns)
+    return mixing.take_words(mixing.mix_sources(docs, SOURCE_WEIGHTS, whole_rows=True))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

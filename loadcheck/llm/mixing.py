@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     )
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, quality: Column | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, quality: Column | None = None, whole_rows: bool = False) -> DataFrame:
     """How many words of each document the mix takes: doc_id, source, size, source_size, target, taken.
 
     A document's size is its number of words, 0 if the text is null. `taken` counts repeats:
@@ -59,18 +59,21 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     last one drawn is taken in part, so that each source meets its target to within a word.
     Keys come from a hash of doc_id and text, so the same documents give the same mix in any
     order. Repeated rows are separate documents and share their fate. No rows give none.
+    With `whole_rows`, a last column `row` holds each document's row of `docs`.
 
     Sizes are summed over steps of the keys first. Only the documents of the one step per
     source in which the budget ends are put in order, so a source may have any size.
     """
     quality = text_quality() if quality is None else quality
     uniform = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
+    row = [F.struct(*docs.columns).alias("row")] if whole_rows else []
     drawn = staged(
         docs.select(
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             (-F.log(uniform) / quality).alias("_key"),
+            *row,
         )
     )
     total = drawn.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
@@ -96,18 +99,19 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     outside = placed.where(~ends_here).withColumn("_part", F.when(F.col("_left") > 0, F.col("size")).otherwise(0))
     part = F.greatest(F.lit(0), F.least("size", "_part"))
     taken = (F.col("_epochs") * F.col("size") + part).cast("long").alias("taken")
-    return within.unionByName(outside).select("doc_id", "source", "size", "source_size", "target", taken)
+    return within.unionByName(outside).select("doc_id", "source", "size", "source_size", "target", taken, *(["row"] if whole_rows else []))
 
 
-def take_words(docs: DataFrame, shares: DataFrame) -> DataFrame:
-    """Rows of `docs` as a mix takes them: whole copies of a document, and its first words
-    where the mix takes a part. `shares` has doc_id, size and taken, with one row per doc_id;
-    documents that are missing there are left out. The columns of `docs` stay.
+def take_words(mix: DataFrame) -> DataFrame:
+    """Documents as a mix takes them: whole copies of a document, and its first words where the
+    mix takes a part. `mix` comes from `mix_sources` with whole rows, whose columns are returned.
+    Each row brings its own share, so doc_id may be null or repeated.
     """
-    shares = shares.select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    repeated = docs.join(shares.where("_taken > 0"), "doc_id").withColumn("_copy", F.explode(copies))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    repeated = mix.where("taken > 0").select("row", "size", "taken", F.explode(copies).alias("_copy"))
+    left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
     ends_of_words = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
-    start = F.array_join(F.slice(F.split("text", ends_of_words), F.lit(1), left.cast("int")), "")
-    return repeated.withColumn("text", F.when(left < F.col("_size"), start).otherwise(F.col("text"))).select(docs.columns)
+    text = F.col("row")["text"]
+    start = F.array_join(F.slice(F.split(text, ends_of_words), F.lit(1), left.cast("int")), "")
+    cut = F.when(left < F.col("size"), start).otherwise(text).alias("text")
+    return repeated.select(*[cut if c == "text" else F.col("row")[c].alias(c) for c in mix.schema["row"].dataType.names])

@@ -19,7 +19,7 @@ def test_mix_meets_targets(spark):
     assert by_source["target"].sum() == pytest.approx(1.5 * by_source["size"].sum())
     again = mixing.mix_sources(docs.repartition(5), [5, 2, 1]).toPandas()
     assert got.set_index("doc_id")["taken"].to_dict() == again.set_index("doc_id")["taken"].to_dict()
-    taken = mixing.take_words(docs, mixing.mix_sources(docs, [5, 2, 1]).where("taken > 0"))
+    taken = mixing.take_words(mixing.mix_sources(docs, [5, 2, 1], whole_rows=True))
     assert taken.columns == docs.columns
     assert sum(len((r.text or "").split()) for r in taken.collect()) == got["taken"].sum()
     assert mixing.mix_sources(docs.limit(0), [1]).count() == 0
