@@ -18,8 +18,14 @@ LEAST_LANGUAGE_SHARE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those in which no known language prevails."""
-    found = language.identify(docs, language.sample(docs))
+    """Drop documents without a letter and those in which no known language prevails.
+
+    If no document has both a text and a language to learn from, only those without a letter go.
+    """
+    model = language.sample(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(f"lang_pred != '{language.UNKNOWN}' and score >= {LEAST_LANGUAGE_SHARE}").select(docs.columns)
 
 

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on repeated rows and rows without a doc_id."""
+"""Stages of the corpus pipeline on repeated rows, and on rows without a doc_id or a language."""
 
 from collections import Counter
 
@@ -29,3 +29,9 @@ def test_mix_takes_each_row_by_its_own_share(spark):
     got = corpus_pipeline.mixed(spark, docs, "").collect()
     assert sum(len(r.text.split()) for r in got) == sum(r.taken for r in shares)
     assert {r.text.split()[0] for r in got} == {r[1].split()[0] for r in rows}
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = ["clean words", "été", "日本", "123 !!", "", None]
+    docs = spark.createDataFrame([(i, t, None, "web") for i, t in enumerate(texts)], COLUMNS)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
