@@ -266,7 +266,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "parity")])
     )
     step = F.floor(F.pow(2.0, F.floor(F.log2("n_shingles") * 8) / 8))
-    sizes = {int(r[0]): r[1] for r in nodes.groupBy(step).count().collect()}
+    # Each step counts at its largest size, so the bands reach up to the largest set.
+    sizes = {r.size: r.sets for r in nodes.groupBy(step).agg(F.max("n_shingles").alias("size"), F.count("*").alias("sets")).collect()}
     frequent = described.select(F.explode("frequent").alias("code")).groupBy("code").count().orderBy(F.desc("count"), "code").limit(FREQUENT)
     frequent = np.sort(np.array([r.code for r in frequent.collect()], np.int64).view(np.uint64))
     bands = allocate(sizes, percent)

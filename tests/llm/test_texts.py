@@ -88,6 +88,12 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_the_largest_sets_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(554))  # 551 shingles of four words
+    rows = shingles.similar_groups(documents(spark, [text, text + "x"]), width=4, percent=95).collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == [(551, 0)] * 2
+
+
 def test_allocation_always_covers_the_difference():
     for sets, percent in itertools.product((1, 10**5, 10**9), (80, 85)):
         for band in shingles.allocate({n: sets for n in (3, 7, 20, 300, 9000)}, percent):
