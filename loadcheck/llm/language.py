@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.llm.crf import ChainModel, Items, fit, joined
-from loadcheck.llm.spans import LOWER, Texts, hashes, map_batches, text_slices, words
+from loadcheck.llm.spans import LOWER, Texts, hashes, map_batches, stretches, text_slices, words
 from loadcheck.llm.tokens import LETTER, byte_classes
 
 UNKNOWN = "und"
-#: Rows that training reads at most, and characters of each.
+#: Distinct texts that training reads at most, and characters from all over each.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 1500
 #: Words that are labelled together; a longer text is a row of such chains.
 CHAIN_WORDS = 128
@@ -90,12 +90,17 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> ChainModel |
 
 
 def sample(docs: DataFrame) -> ChainModel | None:
-    """Train on up to SAMPLE_ROWS rows with text and lang, chosen by a hash of their text."""
+    """Train on up to SAMPLE_ROWS distinct texts with a lang, chosen by a hash of the text.
+
+    Of long texts, stretches from all over the text are read.
+    """
+    known = docs.where("text is not null and lang is not null").select(F.xxhash64("text").alias("code"), "text", "lang")
+    chosen = known.select("code", "lang").distinct().orderBy("code", "lang").limit(SAMPLE_ROWS)
     rows = (
-        docs.where("text is not null and lang is not null")
-        .select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang")
-        .orderBy(F.xxhash64("text"), "lang")
-        .limit(SAMPLE_ROWS)
+        known.join(F.broadcast(chosen), ["code", "lang"])
+        .select("code", stretches("text", SAMPLE_CHARS, " ").alias("text"), "lang")
+        .dropDuplicates(["code", "lang"])
+        .orderBy("code", "lang")
         .collect()
     )
     return train([r.text for r in rows], [r.lang for r in rows])

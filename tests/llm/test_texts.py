@@ -158,3 +158,18 @@ def test_odd_texts_have_defined_scores(spark):
     scores = quality.grade(docs, quality.train(["fine text.", "## ##"], [1, 0])).collect()
     assert len(scores) == len(ODD) + 1 and all(0 <= r.score <= 1 for r in scores)
     assert quality.grade(docs, None).where("score = 0.5").count() == len(ODD) + 1
+
+
+def test_training_reads_all_parts_of_distinct_texts(spark, monkeypatch):
+    for module in (language, quality):
+        monkeypatch.setattr(module, "train", lambda texts, labels: (texts, labels))
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 2)
+    parts = ("first", "second", "third", "fourth", "last")
+    long = "".join(f"{part} line\n" * 2000 for part in parts)
+    rows = [(i, long, "en") for i in range(5)] + [(i, "kurz", "de") for i in range(5, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    texts, languages = language.sample(docs)
+    assert sorted(languages) == ["de", "en"] and "kurz" in texts
+    graded, _ = quality.sample(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
+    for text, most in ((max(texts, key=len), language.SAMPLE_CHARS), (graded[0], quality.SAMPLE_CHARS)):
+        assert len(text) <= most and all(part in text for part in parts)
