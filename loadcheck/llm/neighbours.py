@@ -54,14 +54,17 @@ class Tree:
             level = below
         return found
 
-    def search(self, query: np.ndarray) -> list[int]:
-        """The `visits` best leaves, best first."""
+    def search(self, query: np.ndarray, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The `visits` best leaves, best first, and more until they hold `least` vectors.
+
+        `held` has the number of vectors stored in each leaf."""
         near = self.centres @ query
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < self.visits:
+        queue, found, missing = [(0.0, 0)], [], 0 if held is None else least
+        while queue and (len(found) < self.visits or missing > 0):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(int(self.leaf[node]))
+                missing -= 0 if held is None else int(held[self.leaf[node]])
             for child in self.children[node]:
                 heapq.heappush(queue, (-near[child], int(child)))
         return found
@@ -132,7 +135,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length = int(rows.map(len).mode()[0])
     vectors, queries = (df.where(F.size("embedding") == length) for df in (vectors, queries))
-    shared = spark.sparkContext.broadcast(fit_tree(np.stack(rows[rows.map(len) == length]), k, recall))
+    tree = fit_tree(np.stack(rows[rows.map(len) == length]), k, recall)
+    shared, leaves = spark.sparkContext.broadcast(tree), int(tree.leaf.max()) + 1
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
@@ -143,12 +147,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
 
     def look_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
-            leaves = [shared.value.search(q) for q in matrix(batch.column("embedding"))]
-            row = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
-            yield batch.take(pa.array(row)).append_column("leaf", pa.array(np.concatenate(leaves).astype(np.int64)))
+            found = [shared.value.search(q, held, k + 1) for q in matrix(batch.column("embedding"))]
+            row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield batch.take(pa.array(row)).append_column("leaf", pa.array(np.concatenate(found).astype(np.int64)))
 
     kind = "vec_id long, embedding array<double>, leaf long"
     vectors = staged(map_batches(vectors, store, kind))
+    held = np.zeros(leaves, np.int64)
+    for leaf, count in vectors.groupBy("leaf").count().collect():
+        held[leaf] = count
     queries = staged(map_batches(queries, look_up, kind))
     # A leaf of any size is compared in blocks: each block of its vectors with each of its searches.
     blocks = vectors.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("nv"))

@@ -47,6 +47,15 @@ def test_neighbours_with_ties_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_searches_in_tiny_clusters_find_k_neighbours(spark):
+    rng = np.random.default_rng(1)
+    centres = np.eye(8) * 10
+    vectors = np.concatenate([centres[i % 7] + rng.normal(size=8) * 0.01 for i in range(2100)] + [centres[7] + rng.normal(size=8) * 0.01 for _ in range(3)]).reshape(-1, 8)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id >= 2100"), k=20, recall=0.5)
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == {2100: 20, 2101: 20, 2102: 20}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "WARC/1.0\r\n\r\nWARC-Type: response\r\n\r\n" * 9  # made up for the test: a payload like a record
     pages = [(1, "http://a/ b\r\nX: y", long), (2, None, long), (3, "http://a", "short"), (4, "http://b", "short"), (5, "u", None), (6, "u", "é日" * 99)]
