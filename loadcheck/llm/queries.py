@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcheck.llm import language, mixing, neighbours, packing, quality, rules, shingles, urls, warc
+from loadcheck.llm import centroids, language, licenses, mixing, neighbours, packing, quality, rules, shingles, urls, warc
 from loadcheck.session import scratch_dir
 
 #: Weights of the sources in a mix, in turn.
@@ -24,6 +24,12 @@ URL_RULES = [
     ("block", "net/es/"),
     ("block", "net/fr/"),
 ]
+#: Phrases that declare a licence, counted wherever they stand word for word.
+LICENSE_PHRASES = [
+    licenses.Notice("mit", "under the mit license"),
+    licenses.Notice("apache-2", "apache license version 2"),
+    licenses.Notice("cc-by-nc", "cc by nc"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +111,31 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, and whether rules certified on labelled documents keep it."""
     judged = rules.apply_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster of 40, after five rounds of whole-number k-means."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"), count=40, rounds=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence notices: fixed phrases word for word, and others with a few errors."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = licenses.scan_licenses(docs, [*LICENSE_PHRASES, *licenses.NOTICES])
+    phrases = F.lit([phrase.words for phrase in LICENSE_PHRASES])
+    # A phrase can also be found as a notice that is allowed errors; it counts once at each place.
+    base = F.filter("notices", lambda n: (n["errors"] == 0) & F.array_contains(phrases, n["notice"]))
+    base = F.array_distinct(F.transform(base, lambda n: F.struct(n["word"], n["label"])))
+    sure = F.transform("notices", lambda n: 1 - n["errors"] / F.length(n["notice"]))
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base")["word"].alias("first_word"),
+        F.array_max("base")["word"].alias("last_word"),
+        licenses.labels_of("base").alias("base_labels"),
+        licenses.labels_of("notices").alias("labels"),
+        F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"),
+    )
