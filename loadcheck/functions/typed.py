@@ -13,6 +13,8 @@ forms, and anything else makes the field null and marks the record as holding a
 - floating point: optional minus, digits with an optional point, optional exponent;
 - string: any text.
 
+A load may name a pattern of its own for dates or timestamps; then only that form is accepted.
+
 The shape is checked with a regular expression and the value made with ``try_cast``,
 so impossible dates (``2026-02-30``) and out-of-range numbers are bad values too.  Every
 step is a built-in expression, evaluated in the JVM.
@@ -20,6 +22,8 @@ step is a built-in expression, evaluated in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +41,20 @@ def decimal_pattern(scale: int) -> str:
     return r"^-?[0-9]+(\.[0-9]{1," + str(scale) + r"})?$"
 
 
+def datetime_shape(pattern: str) -> str:
+    """A regular expression for texts of the length that a date pattern such as dd.MM.yyyy asks for."""
+    shape = ""
+    for token in re.finditer(r"'([^']*)'|([A-Za-z])\2*|[^A-Za-z']", pattern):
+        letter, width = token[2], len(token[0])
+        if letter is None:
+            shape += re.escape(token[0] if token[1] is None else token[1])
+        elif letter in "yudHhmsS" or (letter == "M" and width < 3):
+            shape += f"[0-9]{{{width}}}"
+        else:
+            shape += ".+"
+    return f"^{shape}$"
+
+
 def sql_string(text: str) -> str:
     """A SQL string literal holding ``text`` exactly."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -56,7 +74,9 @@ def _pattern(data_type: T.DataType) -> str | None:
     return None
 
 
-def parse_field_sql(raw: str, data_type: T.DataType) -> tuple[str, str]:
+def parse_field_sql(
+    raw: str, data_type: T.DataType, date_format: str | None = None, timestamp_format: str | None = None
+) -> tuple[str, str]:
     """(value, fits) as SQL expressions over the raw text expression ``raw``.
 
     ``fits`` is true when the field is null (empty) or its text has the accepted form
@@ -70,6 +90,10 @@ def parse_field_sql(raw: str, data_type: T.DataType) -> tuple[str, str]:
         return f"(CASE WHEN {ok} THEN lower({raw}) = 'true' END)", f"({raw} IS NULL OR {ok})"
     pattern = _pattern(data_type)
     cast = f"try_cast({raw} AS {data_type.simpleString()})"
+    form = date_format if isinstance(data_type, T.DateType) else timestamp_format
+    if form and isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        pattern = datetime_shape(form)
+        cast = f"CAST(try_to_timestamp({raw}, {sql_string(form)}) AS {data_type.simpleString()})"
     value = cast if pattern is None else f"(CASE WHEN {raw} RLIKE {sql_string(pattern)} THEN {cast} END)"
     return value, f"({raw} IS NULL OR {value} IS NOT NULL)"
 

@@ -7,6 +7,7 @@ required columns before any row is stored.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Sequence
 
@@ -18,11 +19,14 @@ from loadcheck.operators.columns import stamp_snapshot
 from loadcheck.operators.fingerprint import fingerprint
 from loadcheck.plans import verify
 from loadcheck.plans.load import LoadContext, request_row, run_load_requests
-from loadcheck.sources import csvread, sniff
+from loadcheck.sources import contents, csvread, sniff
 from loadcheck.sources.declarations import lookup
-from loadcheck.sources.options import CsvDialect, resolve_dialect
+from loadcheck.sources.options import DROPMALFORMED, FAILFAST, CsvDialect, resolve_dialect
 from loadcheck.warehouse import FAILED, LOADED, REJECTED, Warehouse, required_nulls
 
+CONTENTS_REPORT_SCHEMA = "file_id BIGINT, file_name STRING, accepted BOOLEAN, rows_written BIGINT, null_required BIGINT"
+
+
 def file_name() -> F.Column:
     """The landed file name of a parsed record, for per-file stamps."""
     return F.col(csvread.FILE)
@@ -80,6 +84,65 @@ def load_files_guarded(
     )
 
 
+def load_contents(ctx: LoadContext, files: DataFrame, target: str, stamp_column: str = "snapshot_id") -> DataFrame:
+    """Load CSV files kept as bytes (``file_id, file_name, content`` in Base64, ``csv_options,
+    snapshot_id``) into ``target``, each read with its own options and stamped with its own id.
+
+    Each file is one batch: with a null in a required column anywhere, or with a malformed record
+    under FAILFAST, none of its rows is stored.  Files that share their options are read together.
+    Their rows are written aside once; that table decides which files are accepted, and one append
+    takes the rows of these.  Returns ``file_id, file_name, accepted, rows_written, null_required``.
+    """
+    warehouse = ctx.warehouse
+    declaration = lookup(ctx.declarations, target)
+    if declaration is None or not warehouse.exists(target):
+        raise LookupError(f"destination {target!r} does not exist")
+    schema = declaration.schema([stamp_column])
+    carry = ["file_id", "_lc_stamp"]
+    files = files.withColumn("_lc_options", F.to_json("csv_options")).withColumn("_lc_stamp", F.col("snapshot_id"))
+    groups: dict[CsvDialect, list[str]] = {}
+    # Options are few: senders keep theirs from file to file.
+    for r in files.select("_lc_options", "csv_options").dropDuplicates(["_lc_options"]).collect():
+        groups.setdefault(resolve_dialect(None, r.csv_options), []).append(r._lc_options)
+    run = f"loadcheck_runs.contents_{uuid.uuid4().hex[:12]}"
+    batches = []
+    for dialect, options in groups.items():
+        own = files.where(F.col("_lc_options").isin(options))
+        lines = contents.file_lines(own, F.unbase64("content"), F.col("file_name"), dialect.encoding, carry)
+        parsed = csvread.parse_records(csvread.landed_records(lines, dialect, carry), schema, dialect, carry)
+        bad = csvread.malformed(parsed)
+        if dialect.mode == DROPMALFORMED:
+            parsed = parsed.where(~bad)
+        batch = parsed.withColumn(stamp_column, F.col("_lc_stamp"))
+        failed = bad if dialect.mode == FAILFAST else F.lit(False)
+        columns = [F.col(quote_name(c)) for c in declaration.column_names]
+        flags = [required_nulls(batch, declaration.required).alias("_lc_null"), failed.cast("int").alias("_lc_failed")]
+        batches.append(batch.select(F.col("file_id").alias("_lc_file"), *flags, *columns))
+    if not batches:
+        return ctx.spark.createDataFrame([], CONTENTS_REPORT_SCHEMA)
+    warehouse.create_from(run, functools.reduce(DataFrame.unionByName, batches))
+    rows = warehouse.read(run)
+    counts = rows.groupBy("_lc_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_lc_null").alias("z"), F.max("_lc_failed").alias("failed")
+    )
+    known = files.select("file_id", "file_name").join(counts, F.col("file_id") == F.col("_lc_file"), "left")
+    accepted = (F.coalesce("z", F.lit(0)) == 0) & (F.coalesce("failed", F.lit(0)) == 0)
+    report = known.select(
+        "file_id",
+        "file_name",
+        accepted.alias("accepted"),
+        F.when(accepted, F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("rows_written"),
+        F.coalesce("z", F.lit(0)).cast("long").alias("null_required"),
+    )
+    report_name = f"{run}_report"
+    warehouse.create_from(report_name, report)
+    report = warehouse.read(report_name)
+    taken = report.where("accepted").select(F.col("file_id").alias("_lc_file"))
+    warehouse.insert(target, rows.join(taken, "_lc_file", "left_semi").select(*map(quote_name, declaration.column_names)))
+    warehouse.drop(run)
+    return report
+
+
 def write_all(warehouse: Warehouse, target: str, batch: DataFrame, mode: str = "append") -> DataFrame:
     """Write one batch with a save mode, then read the destination back in declared order.
 
@@ -218,6 +281,7 @@ def verify_load_against_source(
 
 __all__ = [
     "load_files_guarded",
+    "load_contents",
     "write_all",
     "create_fill_drop_fill",
     "reload_snapshot",

@@ -5,7 +5,8 @@ Two inputs give the same records:
 - **Landed files** (:func:`read_landed`): a DataFrame with one row per physical line of
   each landed file (``feed, file_name, line_no, line``), as the landing zone stores them.
   Records are cut from lines with Spark's own CSV parser (``from_csv``), so the read is a
-  narrow, splittable plan with no shuffle; only multi-line records need a per-file window.
+  narrow, splittable plan with no shuffle; only multi-line records, and a header below
+  comments, need to know other lines of the file.
 - **Files on storage** (:func:`read_csv_files`): a file or a folder, through
   ``spark.read.csv``.
 
@@ -26,16 +27,16 @@ nulls in the bad fields, DROPMALFORMED drops them, FAILFAST fails the read.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcheck.functions.text import quote_name
 from loadcheck.functions.typed import parse_field_sql
+from loadcheck.sources import records as cut
 from loadcheck.sources.options import DROPMALFORMED, FAILFAST, CsvDialect
 
 CORRUPT = "_lc_corrupt"
@@ -65,19 +66,6 @@ def _string_schema_ddl(n: int) -> str:
     return ", ".join(fields + [f"{CORRUPT} STRING"])
 
 
-def _quote_pattern(sep: str, quote: str) -> str:
-    """Regex for structural quotes: one opening a field, or one closing it."""
-    s, q = re.escape(sep), re.escape(quote)
-    return f"(?:^|(?<={s})){q}|{q}(?={s}|$)"
-
-
-def quote_count(text: Column, sep: str, quote: str = '"') -> Column:
-    """How many quotes in a line open or close a quoted field (none without a quote character)."""
-    if not quote:
-        return F.lit(0)
-    return F.length(text) - F.length(F.regexp_replace(text, _quote_pattern(sep, quote), ""))
-
-
 # ---------------------------------------------------------------------------
 # landed files
 
@@ -107,64 +95,38 @@ def landed_records(
 
     Columns ``carry`` (kept as they are; a line may appear once per value of them, e.g.
     once per load reading it), ``feed, file_name, line_no`` (first line of the record),
-    ``text`` and ``open_quote``.  Line by line, each non-empty line is a record.  With
-    multi-line records, a line that starts inside an open quote continues the record
-    before it: the quote state at the start of a line is the parity of structural quotes
-    on the lines before it in the file, a running sum over a window per file.  The lines
-    of a record are then joined with ``\\n``.  The first line (record) of each file is
-    skipped when the dialect has a header, or, with ``header_column``, when that boolean
-    column of the line says so; empty lines are skipped.
+    ``text`` and ``open_quote``.  Line by line, each non-empty line is a record; with
+    multi-line records, a quoted value may go on over several lines
+    (:mod:`loadcheck.sources.records`).  The first line (record) of each file is skipped
+    when the dialect has a header, or, with ``header_column``, when that boolean column of
+    the line says so; empty lines and comments are skipped.  Where a dialect has comments,
+    the header is the first line that is neither empty nor a comment.
     """
-    carry = list(carry)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    comment = dict(dialect.extra).get("comment")
-    if comment:
-        lines = lines.where(~F.col("line").startswith(comment))
-    base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
-    quotes = quote_count(F.col("text"), dialect.sep, dialect.quote)
-    if header_column is not None:
-        carry = [*carry, header_column]
-        base = lines.select(*carry, "feed", "file_name", "line_no", text.alias("text"))
-        skip_first = F.col(header_column)
+    keys = [*carry, *([header_column] if header_column else []), "feed", "file_name"]
+    skip_first = F.col(header_column) if header_column else F.lit(dialect.header)
+    base = lines.select(*map(quote_name, keys), "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("text"))
+    if dialect.multiline:
+        records = cut.multiline_records(base, dialect, keys)
     else:
-        skip_first = F.lit(dialect.header)
-    if not dialect.multiline:
-        records = base.where(~(skip_first & (F.col("line_no") == 1)))
-        return records.where(F.col("text") != "").withColumn("open_quote", quotes % 2 == 1)
-
-    per_file = Window.partitionBy(*carry, "feed", "file_name").orderBy("line_no")
-    marked = base.withColumn("q", quotes).withColumn(
-        "inside",
-        F.coalesce(F.sum("q").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 1,
-    )
-    marked = marked.withColumn(
-        "record_no",
-        F.max(F.when(~F.col("inside"), F.col("line_no"))).over(
-            per_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    # The hash partitioning of the window on the file already satisfies this grouping,
-    # so it adds no shuffle.  A group is one record: a few lines.
-    records = marked.groupBy(*carry, "feed", "file_name", "record_no").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]),
-            "\n",
-        ).alias("text"),
-        (F.sum("q") % 2 == 1).alias("open_quote"),
-    )
-    records = records.withColumnRenamed("record_no", "line_no")
-    records = records.where(~(skip_first & (F.col("line_no") == 1)))
-    return records.where(F.col("text") != "")
+        opened, _ = cut.quote_effect(F.col("text"), dialect)
+        records = base.where(~cut.is_comment(F.col("text"), dialect)).withColumn("open_quote", opened)
+    records = records.where(F.col("text") != "")
+    if not dialect.comment:
+        return records.where(~(skip_first & (F.col("line_no") == 1)))
+    first = records.groupBy(*map(quote_name, keys)).agg(F.min("line_no").alias("_lc_first"))
+    records = cut.join_null_safe(records, first, keys)
+    return records.where(~(skip_first & (F.col("line_no") == F.col("_lc_first")))).drop("_lc_first")
 
 
 def _typed(raw: DataFrame, schema: T.StructType, keep: Sequence[str], dialect: CsvDialect) -> DataFrame:
     """Typed columns from the raw text fields, plus the validity flags (one SQL projection)."""
     values, fits = [], []
+    options = dict(dialect.extra)
     # With a null text of its own, Spark no longer reads an empty field as null.
-    own_null = "nullvalue" in dict(dialect.extra)
+    own_null = "nullvalue" in options
     for i, field in enumerate(schema.fields):
         text = f"nullif({_raw_name(i)}, '')" if own_null else _raw_name(i)
-        value, ok = parse_field_sql(text, field.dataType)
+        value, ok = parse_field_sql(text, field.dataType, options.get("dateformat"), options.get("timestampformat"))
         values.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}")
         fits.append(ok)
     values_ok = " AND ".join(fits) if fits else "true"

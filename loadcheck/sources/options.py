@@ -36,6 +36,19 @@ class CsvDialect:
     def quote(self) -> str:
         return dict(self.extra).get("quote", '"')
 
+    @property
+    def escape(self) -> str:
+        return dict(self.extra).get("escape", "\\")
+
+    @property
+    def comment(self) -> str:
+        return dict(self.extra).get("comment", "")
+
+    @property
+    def encoding(self) -> str:
+        options = dict(self.extra)
+        return options.get("encoding", options.get("charset", "UTF-8"))
+
     def line_options(self) -> dict[str, str]:
         """The other options that apply to single lines."""
         return {k: v for k, v in self.extra if k not in _FILE_ONLY}
