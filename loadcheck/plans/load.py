@@ -23,17 +23,17 @@ outcomes as running them one at a time in ``requested_at`` order (ties by ``load
 but as a handful of Spark jobs rather than several per request:
 
 - every request is expanded to the landed files it reads (folder paths against the small
-  list of files), and the lines of those files are joined to it on (feed, file_name) and
-  written once, partitioned by parse branch: separator, record mode (single or multi-line)
-  and read schema, a small, fixed vocabulary.  Each branch reads only its partition,
-  parses, stamps and flags its records (header and parse mode are per request), and the
-  branches of one destination are staged as one table in the warehouse location;
-- the per-request counts (rows, malformed records, rows breaking a required column) come
-  from one aggregation over the staged tables, and decide each outcome;
+  list of files).  Requests differ in header flag, parse mode, load id and save mode, but
+  each file is parsed only once for every way of reading its records: separator, other
+  reader options, record mode (single or multi-line) and read schema.  The lines are
+  written once, partitioned by these ways, and the parsed records of one destination once
+  more, so what is stored does not grow with the number of requests;
+- records that are malformed, hold nulls in required columns, or come first in their file
+  are counted per file, and these counts, joined with the requests, decide each outcome;
 - each destination is then written once: an append of every loaded batch, or, when a
   loaded overwrite is among them, an overwrite with the batches from the last loaded
-  overwrite on, which is what sequential runs would leave.  Destinations are staged and
-  written side by side.
+  overwrite on, which is what sequential runs would leave.  Only here are the records of a
+  file stamped and repeated for each of its loads.  Destinations are written side by side.
 
 Outcomes do not depend on order: a declared destination exists from the start and stays
 (nothing in a queue drops one), so ``ignore`` is always ``ignored`` and ``errorifexists``
@@ -50,6 +50,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,11 +73,13 @@ from loadcheck.warehouse import (
 
 OUTCOME_SCHEMA = "load_id BIGINT, status STRING, rows_written BIGINT"
 
-_KEPT = "_lc_kept"
-_BAD = "_lc_bad"
-_NULL_REQUIRED = "_lc_null_required"
-_FAILFAST = "_lc_failfast"
 _LOAD = "load_id"
+_BRANCH = "_lc_branch"
+_BAD = "_lc_bad"
+_NULLS = "_lc_nulls"
+# Records that a request reads at all, and those that its parse mode keeps.
+_READ = f"NOT (_lc_header AND {csvread.FIRST})"
+_KEPT = f"NOT ({_BAD} AND _lc_csv_mode = '{DROPMALFORMED}')"
 
 
 @dataclass
@@ -160,40 +163,25 @@ def _request_files(lines: DataFrame, requests: DataFrame, carry: Sequence[str])
     return by_folder.unionByName(by_file)
 
 
-def _matched_lines(lines: DataFrame, request_files: DataFrame) -> DataFrame:
-    """Lines of every request's files, once per request reading them.
-
-    An equi-join on (feed, file_name); when the request side is small, adaptive execution
-    turns it into a broadcast join at run time, so the lines are not shuffled at all.
-    """
-    return lines.select("feed", "file_name", "line_no", "line").join(request_files, ["feed", "file_name"])
-
-
-def _typed_batch(parsed: DataFrame, declaration: Declaration, schema, carry: Sequence[str]) -> DataFrame:
-    """Stamped and flagged rows in the destination's declared columns (one SQL projection).
-
-    ``parsed`` holds the records of requests sharing one separator, record mode and read
-    schema; header and parse mode are per request, in the carried columns.
-    """
+def _checked_records(parsed: DataFrame, declaration: Declaration, schema: T.StructType) -> DataFrame:
+    """Parsed records in the destination's declared columns (excluded ones null), with what
+    the requests' outcomes depend on: which record is first, malformed, or lacks what."""
     read = set(schema.fieldNames())
-    cols = []
-    for c in declaration.columns:
-        base = quote_name(c.name) if c.name in read else "NULL"
-        type_sql = c.spark_type().simpleString()
-        cols.append(
-            f"CAST(CASE WHEN _lc_stamp_column = {sql_string(c.name)} THEN _lc_stamp_value ELSE {base} END "
-            f"AS {type_sql}) AS {quote_name(c.name)}"
-        )
-    bad = f"(NOT {csvread.FIELD_COUNT_OK} OR NOT {csvread.VALUES_OK} OR {csvread.OPEN_QUOTE})"
-    nulls = " OR ".join(f"{quote_name(c)} IS NULL" for c in declaration.required) or "false"
-    out = parsed.selectExpr(
-        *[quote_name(c) for c in carry],
-        *cols,
-        f"{bad} AS {_BAD}",
-        f"NOT ({bad} AND _lc_csv_mode = {sql_string(DROPMALFORMED)}) AS {_KEPT}",
-        f"_lc_csv_mode = {sql_string(FAILFAST)} AS {_FAILFAST}",
+    columns = [
+        f"CAST({quote_name(c.name) if c.name in read else 'NULL'} AS {c.data_type}) AS {quote_name(c.name)}"
+        for c in declaration.columns
+    ]
+    missing = [f"IF({quote_name(c) if c in read else 'NULL'} IS NULL, {sql_string(c)}, NULL)" for c in declaration.required]
+    return parsed.selectExpr(
+        _BRANCH,
+        f"{csvread.FEED} AS feed",
+        f"{csvread.FILE} AS file_name",
+        f"{csvread.LINE_NO} AS line_no",
+        csvread.FIRST,
+        f"(NOT {csvread.FIELD_COUNT_OK} OR NOT {csvread.VALUES_OK} OR {csvread.OPEN_QUOTE}) AS {_BAD}",
+        f"array_compact(array({', '.join(missing)})) AS {_NULLS}" if missing else f"CAST(array() AS array<string>) AS {_NULLS}",
+        *columns,
     )
-    return out.selectExpr("*", f"({nulls}) AS {_NULL_REQUIRED}")
 
 
 def _in_parallel(task, items) -> None:
@@ -228,151 +216,162 @@ def _plans(spark: SparkSession, requests: DataFrame) -> tuple[DataFrame, dict[st
     return spark.createDataFrame(list(dialects.values()), schema), schemas
 
 
-def run_load_requests(
-    ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None = None
-) -> DataFrame:
-    """Run every request in ``requests``; one outcome row per request.
-
-    Returns ``load_id, status, rows_written`` from a run-log table written in the
-    warehouse, so the result does not depend on the staged data, which is dropped.
-    """
-    spark, warehouse = ctx.spark, ctx.warehouse
-    start = start or _dt.datetime.now(_dt.timezone.utc)
-    generated = generate_snapshot_id(start)
-    declarations = lookup_all(ctx.declarations)
-    declared = {n: d for n, d in declarations.items() if warehouse.exists(n)}
-    run = uuid.uuid4().hex[:12]
-
-    req = _source_keys(
-        requests.select(
-            _LOAD, "target_table", "source_path", "with_header", "snapshot_column", "snapshot_id",
-            "write_mode", "partition_columns", "exclude_columns", "csv_options", "num_partitions",
-            "requested_at",
-        )
-    ).select(
+def _with_outcomes_known(ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None) -> DataFrame:
+    """Requests with the columns that the steps below need; ``_lc_pre`` is the outcome where
+    it is known before reading, else null."""
+    declared = [n for n in lookup_all(ctx.declarations) if ctx.warehouse.exists(n)]
+    generated = generate_snapshot_id(start or _dt.datetime.now(_dt.timezone.utc))
+    columns = (
+        _LOAD, "target_table", "source_path", "with_header", "snapshot_column", "snapshot_id", "write_mode",
+        "partition_columns", "exclude_columns", "csv_options", "num_partitions", "requested_at",
+    )
+    stamp = F.when(F.col("snapshot_column").isNotNull(), F.coalesce("snapshot_id", F.lit(generated)))
+    requests = _source_keys(requests.select(*columns)).select(
         "*",
         _mode_column(F.col("write_mode")).alias("_lc_mode"),
         _dialect_key().alias("_lc_dkey"),
         _schema_key().alias("_lc_skey"),
         F.col("snapshot_column").alias("_lc_stamp_column"),
-        F.when(F.col("snapshot_column").isNotNull(), F.coalesce(F.col("snapshot_id"), F.lit(generated))).alias(
-            "_lc_stamp_value"
-        ),
+        stamp.alias("_lc_stamp_value"),
     )
-    req = req.withColumn("_lc_pre", _pre_status(declared))
-    to_read = req.where(F.col("_lc_pre").isNull())
-    dialects, schemas = _plans(spark, to_read)
-    to_read = to_read.join(F.broadcast(dialects), "_lc_dkey")
+    declarations = lookup_all(ctx.declarations)
+    return requests.withColumn("_lc_pre", _pre_status({n: declarations[n] for n in declared}))
 
-    # (request, file) pairs with the request's dialect: small, read several times, so
-    # stored once.  Then the lines of those files, once per request, stored once,
-    # partitioned by parse branch (separator, record mode, read schema), so that each
-    # branch below reads only its own lines.
-    carry = [_LOAD, "_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode"]
-    branch_keys = ["_lc_sep", "_lc_multiline", "_lc_extra", "_lc_skey"]
-    files_name = f"loadcheck_runs.files_{run}"
-    warehouse.create_from(files_name, _request_files(ctx.lines, to_read, carry + branch_keys))
-    request_files = warehouse.read(files_name).withColumn("_lc_branch", F.xxhash64(*branch_keys))
-    lines_name = f"loadcheck_runs.lines_{run}"
-    warehouse.create_from(lines_name, _matched_lines(ctx.lines, request_files), ["_lc_branch"])
-    matched = warehouse.read(lines_name)
-
-    branches = request_files.select(*branch_keys).distinct().collect()
-    per_target: dict[str, list[DataFrame]] = {}
-    for b in branches:
-        target, exclude = schemas[b._lc_skey]
-        declaration = declared[target]
-        schema = declaration.schema(exclude)
-        dialect = CsvDialect(sep=b._lc_sep, multiline=b._lc_multiline, extra=tuple(map(tuple, json.loads(b._lc_extra))))
-        branch_id = F.xxhash64(*[F.lit(b[k]) for k in branch_keys])
-        part = matched.where(F.col("_lc_branch") == branch_id)
-        line_carry = [c for c in carry if c != "_lc_header"]
-        records = csvread.landed_records(part, dialect, carry=line_carry, header_column="_lc_header")
-        parsed = csvread.parse_records(records, schema, dialect, carry=carry)
-        batch = _typed_batch(parsed, declaration, schema, carry)
-        per_target.setdefault(target, []).append(
-            batch.drop("_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode")
+
+@dataclass
+class ParsedFiles:
+    """The files of many requests, parsed once for each way of reading them."""
+
+    warehouse: Warehouse
+    #: (request, file) pairs, with how the request treats the file's records.
+    request_files: DataFrame
+    #: Destinations, each with the table of its parsed records.
+    records: dict[str, str]
+    tables: list[str]
+
+    def counts(self) -> DataFrame:
+        """Records of each request's files (header lines left out) by what is wrong with them:
+        ``n``, ``kept`` by the parse mode, ``bad``, ``missing`` (required columns that stay
+        null), and ``line_no`` of the first such record."""
+        alike = ["feed", "file_name", _BRANCH, csvread.FIRST, _BAD, _NULLS]
+        parts = [
+            self.warehouse.read(name).groupBy(*alike).agg(F.count("*").alias("n"), F.min("line_no").alias("line_no"))
+            for name in self.records.values()
+        ]
+        if not parts:
+            kind = f"feed STRING, file_name STRING, {_BRANCH} LONG, {csvread.FIRST} BOOLEAN, {_BAD} BOOLEAN, {_NULLS} ARRAY<STRING>"
+            parts = [self.warehouse.spark.createDataFrame([], f"{kind}, n LONG, line_no INT")]
+        found = reduce(DataFrame.unionByName, parts)
+        stamped = F.coalesce(F.array("_lc_stamp_column"), F.array())
+        return self.request_files.join(found, ["feed", "file_name", _BRANCH]).where(_READ).select(
+            _LOAD, "feed", "file_name", "line_no", "n", F.expr(_KEPT).alias("kept"), F.col(_BAD).alias("bad"),
+            F.array_except(_NULLS, stamped).alias("missing"),
         )
 
-    staged = {target: f"loadcheck_runs.staged_{run}_{i}" for i, target in enumerate(per_target)}
+    def drop(self) -> None:
+        for name in self.tables:
+            self.warehouse.drop(name)
 
-    def stage(target: str) -> None:
-        parts = per_target[target]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        warehouse.create_from(staged[target], union)
 
+def parse_request_files(ctx: LoadContext, to_read: DataFrame) -> ParsedFiles:
+    """Parse every file that the requests read (rows of :func:`_with_outcomes_known`)."""
+    spark, warehouse = ctx.spark, ctx.warehouse
+    run = uuid.uuid4().hex[:12]
+    declared = lookup_all(ctx.declarations)
+    dialects, schemas = _plans(spark, to_read)
+    # The dialects are as few as the option lists in use.
+    to_read = to_read.join(dialects, "_lc_dkey")
+    ways = ["_lc_sep", "_lc_multiline", "_lc_extra", "_lc_skey"]
+    carry = [_LOAD, "_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode"]
+    files_name, lines_name = f"loadcheck_runs.files_{run}", f"loadcheck_runs.lines_{run}"
+    warehouse.create_from(files_name, _request_files(ctx.lines, to_read, carry + ways).withColumn(_BRANCH, F.xxhash64(*ways)))
+    request_files = warehouse.read(files_name)
+    once = request_files.select("feed", "file_name", _BRANCH).distinct()
+    lines = ctx.lines.select("feed", "file_name", "line_no", "line").join(once, ["feed", "file_name"])
+    warehouse.create_from(lines_name, lines, [_BRANCH])
+    lines = warehouse.read(lines_name)
+
+    per_target: dict[str, list[DataFrame]] = {}
+    for way in request_files.select(_BRANCH, *ways).distinct().collect():
+        target, exclude = schemas[way._lc_skey]
+        schema = declared[target].schema(exclude)
+        dialect = CsvDialect(sep=way._lc_sep, multiline=way._lc_multiline, extra=tuple(map(tuple, json.loads(way._lc_extra))))
+        own = lines.where(F.col(_BRANCH) == way[_BRANCH])
+        cut = csvread.landed_records(own, dialect, [_BRANCH], mark_first=True)
+        parsed = csvread.parse_records(cut, schema, dialect, [_BRANCH, csvread.FIRST])
+        per_target.setdefault(target, []).append(_checked_records(parsed, declared[target], schema))
+    records = {target: f"loadcheck_runs.records_{run}_{i}" for i, target in enumerate(per_target)}
     # One job per destination; they are independent, so they run side by side.
-    _in_parallel(stage, list(staged))
-
-    # Per-request counts from the staged tables: only the flag columns are read.
-    counts = spark.createDataFrame([], f"{_LOAD} BIGINT, n_kept BIGINT, n_bad BIGINT, n_null BIGINT, failfast BOOLEAN")
-    for name in staged.values():
-        flags = warehouse.read(name).select(_LOAD, _KEPT, _BAD, _NULL_REQUIRED, _FAILFAST)
-        counts = counts.unionByName(
-            flags.groupBy(_LOAD).agg(
-                F.sum(F.col(_KEPT).cast("long")).alias("n_kept"),
-                F.sum(F.col(_BAD).cast("long")).alias("n_bad"),
-                F.sum((F.col(_KEPT) & F.col(_NULL_REQUIRED)).cast("long")).alias("n_null"),
-                F.max(_FAILFAST).alias("failfast"),
-            )
-        )
-    exists = request_files.select(_LOAD).distinct().withColumn("_lc_exists", F.lit(True))
-    outcome = (
-        req.join(exists, _LOAD, "left")
-        .join(counts, _LOAD, "left")
-        .select(
-            _LOAD,
-            "target_table",
-            "_lc_mode",
-            "requested_at",
-            F.coalesce(F.col("n_kept"), F.lit(0)).alias("n_kept"),
-            F.coalesce(
-                F.col("_lc_pre"),
-                F.when(F.col("_lc_exists").isNull(), F.lit(FAILED))
-                .when(F.coalesce(F.col("failfast"), F.lit(False)) & (F.coalesce(F.col("n_bad"), F.lit(0)) > 0), F.lit(FAILED))
-                .when(F.coalesce(F.col("n_null"), F.lit(0)) > 0, F.lit(REJECTED))
-                .otherwise(F.lit(LOADED)),
-            ).alias("status"),
-        )
+    _in_parallel(lambda t: warehouse.create_from(records[t], reduce(DataFrame.unionByName, per_target[t])), list(records))
+    return ParsedFiles(warehouse, request_files, records, [*records.values(), files_name, lines_name])
+
+
+def _outcomes(requests: DataFrame, parsed: ParsedFiles) -> DataFrame:
+    """Each request's outcome and batch size, before anything is written."""
+    lacking = F.col("kept") & (F.size("missing") > 0)
+    counts = parsed.counts().groupBy(_LOAD).agg(
+        F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("n_kept"),
+        F.max("bad").alias("any_bad"),
+        F.max(lacking).alias("any_lacking"),
     )
-    log_name = f"loadcheck_runs.outcomes_{run}"
-    warehouse.create_from(
-        log_name,
-        outcome.select(
-            _LOAD,
-            "target_table",
-            "_lc_mode",
-            "requested_at",
-            "status",
-            F.when(F.col("status") == LOADED, F.col("n_kept")).otherwise(F.lit(0)).cast("long").alias("rows_written"),
-        ),
+    found = parsed.request_files.groupBy(_LOAD).agg(F.max(F.col("_lc_csv_mode") == FAILFAST).alias("failfast"))
+    status = (
+        F.when(F.col("_lc_pre").isNotNull(), F.col("_lc_pre"))
+        .when(F.col("failfast").isNull(), FAILED)
+        .when(F.col("failfast") & F.col("any_bad"), FAILED)
+        .when(F.col("any_lacking"), REJECTED)
+        .otherwise(LOADED)
     )
+    known = requests.join(found, _LOAD, "left").join(counts, _LOAD, "left").withColumn("status", status)
+    written = F.when(F.col("status") == LOADED, F.coalesce("n_kept", F.lit(0))).otherwise(0).cast("long")
+    return known.select(_LOAD, "target_table", "_lc_mode", "requested_at", "status", written.alias("rows_written"))
+
+
+def standing_loads(log: DataFrame) -> DataFrame:
+    """Loaded requests whose batches remain: all from the last loaded overwrite of their destination on."""
+    order = F.struct("requested_at", _LOAD)
+    last = F.max(F.when(F.col("_lc_mode") == "overwrite", order)).over(Window.partitionBy("target_table"))
+    loaded = log.where(F.col("status") == LOADED).withColumn("_lc_last", last)
+    return loaded.where(F.col("_lc_last").isNull() | (order >= F.col("_lc_last"))).drop("_lc_last")
+
+
+def loaded_rows(parsed: ParsedFiles, declaration: Declaration, loads: DataFrame) -> DataFrame:
+    """The rows that some loads (``load_id``) write to a destination, stamped with their load ids."""
+    files = parsed.request_files.join(loads.select(_LOAD), _LOAD, "left_semi")
+    rows = parsed.warehouse.read(parsed.records[declaration.name]).join(files, ["feed", "file_name", _BRANCH])
+    stamped = [
+        f"IF(_lc_stamp_column <=> {sql_string(c.name)}, CAST(_lc_stamp_value AS {c.data_type}), {quote_name(c.name)}) AS {quote_name(c.name)}"
+        for c in declaration.columns
+    ]
+    return rows.where(f"{_READ} AND {_KEPT}").selectExpr(*stamped)
+
+
+def run_load_requests(
+    ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None = None
+) -> DataFrame:
+    """Run every request in ``requests``; one outcome row per request.
+
+    Returns ``load_id, status, rows_written`` from a run-log table written in the
+    warehouse, so the result does not depend on the staged data, which is dropped.
+    """
+    warehouse = ctx.warehouse
+    requests = _with_outcomes_known(ctx, requests, start)
+    parsed = parse_request_files(ctx, requests.where(F.col("_lc_pre").isNull()))
+    log_name = f"loadcheck_runs.outcomes_{uuid.uuid4().hex[:12]}"
+    warehouse.create_from(log_name, _outcomes(requests, parsed))
     log = warehouse.read(log_name)
 
-    # One write per destination, equal to running its loaded requests in order: an
-    # overwrite keeps only the batches from the last loaded overwrite on.
-    overwritten = {
-        r.target_table
-        for r in log.where((F.col("status") == LOADED) & (F.col("_lc_mode") == "overwrite"))
-        .select("target_table")
-        .distinct()
-        .collect()
-    }
+    # One write per destination, equal to running its loaded requests in order.
+    loaded = log.where(F.col("status") == LOADED).groupBy("target_table").agg(F.max(F.col("_lc_mode") == "overwrite").alias("anew"))
+    anew = {r.target_table: r.anew for r in loaded.collect()}
+    declared = lookup_all(ctx.declarations)
+
     def write(target: str) -> None:
-        loaded = log.where((F.col("target_table") == target) & (F.col("status") == LOADED))
-        order = F.struct("requested_at", _LOAD)
-        last = F.max(F.when(F.col("_lc_mode") == "overwrite", order)).over(Window.partitionBy("target_table"))
-        keep = loaded.withColumn("_lc_last", last).where(F.col("_lc_last").isNull() | (order >= F.col("_lc_last")))
-        rows = warehouse.read(staged[target]).join(keep.select(_LOAD), _LOAD, "left_semi").where(F.col(_KEPT))
-        batch = rows.select(*[quote_name(c) for c in declared[target].column_names])
-        warehouse.insert(target, batch, overwrite=target in overwritten)
-
-    _in_parallel(write, list(staged))
-
-    for name in [*staged.values(), files_name, lines_name]:
-        warehouse.drop(name)
+        loads = standing_loads(log.where(F.col("target_table") == target))
+        warehouse.insert(target, loaded_rows(parsed, declared[target], loads), overwrite=anew[target])
+
+    _in_parallel(write, list(anew))
+    parsed.drop()
     return log.select(_LOAD, "status", "rows_written")
 
 

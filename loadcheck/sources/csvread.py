@@ -47,6 +47,7 @@ RECORD = "_lc_record"
 OPEN_QUOTE = "_lc_open_quote"
 FIELD_COUNT_OK = "_lc_field_count_ok"
 VALUES_OK = "_lc_values_ok"
+FIRST = "_lc_first"
 
 
 class SourceNotFound(FileNotFoundError):
@@ -88,9 +89,7 @@ def source_exists(lines: DataFrame) -> bool:
     return bool(lines.select(F.lit(1)).limit(1).collect())
 
 
-def landed_records(
-    lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] = (), header_column: str | None = None
-) -> DataFrame:
+def landed_records(lines: DataFrame, dialect: CsvDialect, carry: Sequence[str] = (), mark_first: bool = False) -> DataFrame:
     """One row per CSV record of landed lines.
 
     Columns ``carry`` (kept as they are; a line may appear once per value of them, e.g.
@@ -98,12 +97,11 @@ def landed_records(
     ``text`` and ``open_quote``.  Line by line, each non-empty line is a record; with
     multi-line records, a quoted value may go on over several lines
     (:mod:`loadcheck.sources.records`).  The first line (record) of each file is skipped
-    when the dialect has a header, or, with ``header_column``, when that boolean column of
-    the line says so; empty lines and comments are skipped.  Where a dialect has comments,
-    the header is the first line that is neither empty nor a comment.
+    when the dialect has a header; with ``mark_first`` it stays, and column ``_lc_first``
+    tells it from the others.  Empty lines and comments are skipped.  Where a dialect has
+    comments, the first line is the first that is neither empty nor a comment.
     """
-    keys = [*carry, *([header_column] if header_column else []), "feed", "file_name"]
-    skip_first = F.col(header_column) if header_column else F.lit(dialect.header)
+    keys = [*carry, "feed", "file_name"]
     base = lines.select(*map(quote_name, keys), "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("text"))
     if dialect.multiline:
         records = cut.multiline_records(base, dialect, keys)
@@ -111,11 +109,15 @@ def landed_records(
         opened, _ = cut.quote_effect(F.col("text"), dialect)
         records = base.where(~cut.is_comment(F.col("text"), dialect)).withColumn("open_quote", opened)
     records = records.where(F.col("text") != "")
-    if not dialect.comment:
-        return records.where(~(skip_first & (F.col("line_no") == 1)))
-    first = records.groupBy(*map(quote_name, keys)).agg(F.min("line_no").alias("_lc_first"))
-    records = cut.join_null_safe(records, first, keys)
-    return records.where(~(skip_first & (F.col("line_no") == F.col("_lc_first")))).drop("_lc_first")
+    if not (dialect.header or mark_first):
+        return records
+    if dialect.comment:
+        lowest = records.groupBy(*map(quote_name, keys)).agg(F.min("line_no").alias("_lc_lowest"))
+        records = cut.join_null_safe(records, lowest, keys)
+        records = records.withColumn(FIRST, F.col("line_no") == F.col("_lc_lowest")).drop("_lc_lowest")
+    else:
+        records = records.withColumn(FIRST, F.col("line_no") == 1)
+    return records if mark_first else records.where(~F.col(FIRST)).drop(FIRST)
 
 
 def _typed(raw: DataFrame, schema: T.StructType, keep: Sequence[str], dialect: CsvDialect) -> DataFrame:
