@@ -83,8 +83,20 @@ class ChainModel:
             return np.zeros((0, len(self.labels)), np.float32)
         return np.add.reduceat(self.weights[items.features], items.bounds[:-1], axis=0)
 
-    def probabilities(self, items: Items) -> np.ndarray:
-        return forward_backward(self.scores(items), items.sequences, self.pairs)[0]
+    def probabilities(self, items: Items, window: int = 0, margin: int = 16) -> np.ndarray:
+        """Each item's label probabilities. With a `window`, long sequences are labelled in
+        windows of so many items, which see `margin` items more on either side."""
+        scores = self.scores(items)
+        if not window or not len(items):
+            return forward_backward(scores, items.sequences, self.pairs)[0]
+        lengths = np.diff(items.sequences)
+        count = -(-lengths // window)
+        start = np.repeat(items.sequences[:-1], count) + (ranges(np.zeros_like(count), count)) * window
+        first, last = np.repeat(items.sequences[:-1], count), np.repeat(items.sequences[1:], count)
+        begins, ends = np.maximum(start - margin, first), np.minimum(start + window + margin, last)
+        at, which = ranges(begins, ends - begins), np.repeat(np.arange(len(start)), ends - begins)
+        found = forward_backward(scores[at], np.concatenate(([0], np.cumsum(ends - begins))), self.pairs)[0]
+        return found[(at >= start[which]) & (at < start[which] + window)]
 
 
 def fit(items: Items, truth: np.ndarray, labels: list, n_features: int, rounds: int = 8, parts: int = 16, rate: float = 0.3, seed: int = 1) -> ChainModel:

@@ -18,26 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.llm.crf import ChainModel, Items, fit, joined
-from loadcheck.llm.spans import LOWER, Texts, hashes, map_batches, stretches, text_slices, words
+from loadcheck.llm.spans import LOWER, Texts, hashes, map_batches, text_slices, words
 from loadcheck.llm.tokens import LETTER, byte_classes
 
 UNKNOWN = "und"
-#: Distinct texts that training reads at most, and characters from all over each.
-SAMPLE_ROWS, SAMPLE_CHARS = 3000, 1500
-#: Words that are labelled together; a longer text is a row of such chains.
-CHAIN_WORDS = 128
+#: Distinct texts that training reads at most.
+SAMPLE_ROWS = 1000
+#: Words of a text that are labelled together, in view of some more on either side.
+WINDOW_WORDS = 256
 FEATURES = 1 << 17
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def word_items(texts: Texts) -> tuple[Items, np.ndarray, np.ndarray]:
-    """Features of all words in chains, the text of each word, and each word's length."""
+    """Features of all words, each text being a sequence; the text of each word; each word's length."""
     starts, ends, first = words(texts)
     data = np.concatenate((LOWER[texts.data], np.zeros(2, np.uint8))).astype(np.uint32)
     lengths = ends - starts
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     if not len(starts):
-        return Items(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)), owner, lengths
+        return Items(np.zeros(0, np.int64), np.zeros(1, np.int64), first.astype(np.int64)), owner, lengths
     inside = np.zeros(len(data), bool)
     edges = np.zeros(len(data) + 1, np.int8)
     edges[starts] += 1
@@ -59,8 +59,7 @@ def word_items(texts: Texts) -> tuple[Items, np.ndarray, np.ndarray]:
     features[bounds[:-1]] = begins >> np.uint32(15)
     features[bounds[:-1] + 1] = lexicon >> np.uint64(47)
     features[mine] = grams[at] >> np.uint32(15)
-    chain = np.concatenate([np.arange(a, b, CHAIN_WORDS) for a, b in zip(first[:-1], first[1:], strict=True)])
-    return Items(features, bounds, np.append(chain, len(starts)).astype(np.int64)), owner, lengths
+    return Items(features, bounds, first.astype(np.int64)), owner, lengths
 
 
 def train(texts: list[str], languages: list[str], seed: int = 3) -> ChainModel | None:
@@ -90,15 +89,11 @@ def train(texts: list[str], languages: list[str], seed: int = 3) -> ChainModel |
 
 
 def sample(docs: DataFrame) -> ChainModel | None:
-    """Train on up to SAMPLE_ROWS distinct texts with a lang, chosen by a hash of the text.
-
-    Of long texts, stretches from all over the text are read.
-    """
+    """Train on up to SAMPLE_ROWS distinct whole texts with a lang, chosen by a hash of the text."""
     known = docs.where("text is not null and lang is not null").select(F.xxhash64("text").alias("code"), "text", "lang")
     chosen = known.select("code", "lang").distinct().orderBy("code", "lang").limit(SAMPLE_ROWS)
     rows = (
         known.join(F.broadcast(chosen), ["code", "lang"])
-        .select("code", stretches("text", SAMPLE_CHARS, " ").alias("text"), "lang")
         .dropDuplicates(["code", "lang"])
         .orderBy("code", "lang")
         .collect()
@@ -124,7 +119,7 @@ def identify(docs: DataFrame, model: ChainModel | None) -> DataFrame:
                 letters = np.concatenate(([0], np.cumsum(byte_classes(texts.data) == LETTER)))
                 starts, ends, _ = words(texts)
                 weight = (letters[ends] - letters[starts]).astype(np.float64)
-                found = own.probabilities(items) * weight[:, None]
+                found = own.probabilities(items, WINDOW_WORDS) * weight[:, None]
                 total = np.stack([np.bincount(owner, found[:, k], len(texts)) for k in range(len(own.labels))], axis=1)
                 sums = total.sum(axis=1)
                 known = sums > 0

@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,7 +102,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
     rest = placed.where("_bin >= _full").withColumn("sequence_id", bucket_start).select("_bucket", *columns, "sequence_id")
 
-    def together(group: pd.DataFrame) -> pd.DataFrame:
+    def together(group):
         group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
         room: list[int] = []
         open_from, bins, offsets = 0, [], []

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcheck.llm.crf import ChainModel, Items, fit, joined
-from loadcheck.llm.spans import Texts, hashes, map_batches, stretches, text_slices, words
+from loadcheck.llm.spans import Texts, hashes, map_batches, text_slices, words
 from loadcheck.llm.tokens import LETTER, NUMBER, OTHER, byte_classes
 
-#: Labelled rows that training reads at most, and characters from all over each.
-SAMPLE_ROWS, SAMPLE_CHARS = 4000, 8000
+#: Labelled rows that training reads at most.
+SAMPLE_ROWS = 3000
 #: Steps into which each measure of a line is divided.
 STEPS = 24
 MEASURES = 10
@@ -113,7 +113,7 @@ def sample(docs: DataFrame, labels: DataFrame) -> ChainModel | None:
         docs.where("text is not null")
         .select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", stretches("text", SAMPLE_CHARS, "\n").alias("text"), "quality")
+        .select("doc_id", "text", "quality")
         .orderBy(F.xxhash64("doc_id"), "text", "quality")
         .limit(SAMPLE_ROWS)
         .collect()

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2 << 20
+#: Bytes of text that a worker handles at once; its arrays take some fifty times as much.
+SLICE_BYTES = 512 << 10
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -97,23 +97,6 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool =
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def stretches(text: str, chars: int, between: str, parts: int = 5) -> Column:
-    """A text of up to `chars` characters, or about as many from all over a longer one.
-
-    A longer text is divided into equal parts, and each gives one stretch, from a place that a
-    hash of the text chooses. Stretches begin and end at the separator `between` where they
-    hold one, and are joined by it.
-    """
-    size = chars // parts
-    part = F.floor(F.length(text) / parts)
-    pieces = []
-    for k in range(parts):
-        start = part * k + F.pmod(F.xxhash64(text, F.lit(k)), part - size + 1) + 1
-        piece = F.col(text).substr(start.cast("int"), F.lit(size))
-        pieces.append(F.regexp_replace(piece, f"^[^{between}]*{between}|{between}[^{between}]*$", ""))
-    return F.when(F.length(text) <= chars, F.col(text)).otherwise(F.concat_ws(between, *pieces))
-
-
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a generator of record batches to every batch of a frame."""
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from loadcheck.session import scratch_dir
 
+#: Rows that a task gathers in memory before it writes them, in bytes.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def staged(df: DataFrame) -> DataFrame:
     """Write a frame as Parquet to a fresh folder under the checkpoint folder and read it back.
@@ -15,5 +18,5 @@ def staged(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

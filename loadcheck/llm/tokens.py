@@ -20,8 +20,8 @@ from loadcheck.llm.spans import Texts, hashes
 LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 4
 # Unicode's White_Space characters.
 WHITE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-#: Pieces kept per worker; beyond that the worker starts its cache anew.
-CACHED_PIECES = 1_500_000
+#: Bytes of pieces that a worker keeps at most, and what a piece takes besides its ids.
+CACHED_BYTES, PIECE_BYTES = 64 << 20, 200
 
 
 @cache
@@ -88,17 +88,33 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        # When `known` is half of what may be kept, it takes the place of `older`; pieces still
+        # in use move back.
         self.known: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
+        self.held = 0
+
+    def _look_up(self, keys: list[int]) -> list[bytes | None]:
+        if self.held > CACHED_BYTES // 2:
+            self.older, self.known, self.held = self.known, {}, 0
+        found = [self.known.get(k) for k in keys]
+        for i, ids in enumerate(found):
+            if ids is None and (ids := self.older.get(keys[i])) is not None:
+                found[i] = ids
+                self._keep(keys[i], ids)
+        return found
+
+    def _keep(self, key: int, ids: bytes) -> None:
+        self.known[key] = ids
+        self.held += len(ids) + PIECE_BYTES
 
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
         encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         ends = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(pieces)), "right") * 4
         ids, start = ids.tobytes(), 0
         for key, end in zip(keys, ends.tolist(), strict=True):
-            self.known[key] = ids[start:end]
+            self._keep(key, ids[start:end])
             start = end
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +125,7 @@ class PieceEncoder:
         ends = np.append(starts[1:], len(texts.data))
         distinct, sample, which = np.unique(hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
         keys = distinct.tolist()
-        found = [self.known.get(k) for k in keys]
+        found = self._look_up(keys)
         new = [i for i, ids in enumerate(found) if ids is None]
         if new:
             data, at = texts.data.tobytes(), sample[new]

@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadcheck.llm import language, packing, quality, rules, shingles
+from loadcheck.llm import crf, language, packing, quality, rules, shingles, tokens
 from loadcheck.llm.spans import text_slices
 from loadcheck.llm.tokens import encoder
 
@@ -160,16 +160,50 @@ def test_odd_texts_have_defined_scores(spark):
     assert quality.grade(docs, None).where("score = 0.5").count() == len(ODD) + 1
 
 
-def test_training_reads_all_parts_of_distinct_texts(spark, monkeypatch):
+def test_training_reads_whole_distinct_texts(spark, monkeypatch):
     for module in (language, quality):
         monkeypatch.setattr(module, "train", lambda texts, labels: (texts, labels))
     monkeypatch.setattr(language, "SAMPLE_ROWS", 2)
-    parts = ("first", "second", "third", "fourth", "last")
-    long = "".join(f"{part} line\n" * 2000 for part in parts)
-    rows = [(i, long, "en") for i in range(5)] + [(i, "kurz", "de") for i in range(5, 10)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    long = "\n".join(f"line{i} of a long text" for i in range(20_000))
+    docs = spark.createDataFrame([(0, long, "en"), *[(i, long, "en") for i in range(1, 40)], (40, "kurz", "de")], "doc_id long, text string, lang string")
     texts, languages = language.sample(docs)
-    assert sorted(languages) == ["de", "en"] and "kurz" in texts
-    graded, _ = quality.sample(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))
-    for text, most in ((max(texts, key=len), language.SAMPLE_CHARS), (graded[0], quality.SAMPLE_CHARS)):
-        assert len(text) <= most and all(part in text for part in parts)
+    assert sorted(languages) == ["de", "en"] and sorted(texts) == ["kurz", long]
+    assert quality.sample(docs, spark.createDataFrame([(0, 1)], "doc_id long, quality int"))[0] == [long]
+
+
+def test_forward_backward_equals_all_label_paths():
+    rng = np.random.default_rng(5)
+    scores, pairs = rng.normal(size=(9, 3)), rng.normal(size=(3, 3))
+    sequences = np.array([0, 4, 4, 5, 9])
+    found, neighbours = crf.forward_backward(scores, sequences, pairs)
+    expected = np.zeros((3, 3))
+    for a, b in itertools.pairwise(sequences):
+        own, total, joint = np.zeros((b - a, 3)), 0.0, np.zeros((3, 3))
+        for path in itertools.product(range(3), repeat=b - a):
+            steps = list(itertools.pairwise(path))
+            weight = np.exp(sum(scores[a + i, k] for i, k in enumerate(path)) + sum(pairs[s] for s in steps))
+            total += weight
+            for i, k in enumerate(path):
+                own[i, k] += weight
+            for s in steps:
+                joint[s] += weight
+        assert np.allclose(found[a:b], own / total)
+        expected += joint / total
+    assert np.allclose(neighbours, expected)
+
+
+def test_windows_label_almost_as_whole_sequences_do():
+    rng = np.random.default_rng(6)
+    model = crf.ChainModel(["a", "b"], rng.normal(size=(50, 2)), np.array([[1.5, 0.0], [0.0, 1.5]]))
+    items = crf.Items(rng.integers(0, 50, 900), np.arange(901), np.array([0, 0, 700, 701, 900]))
+    assert np.allclose(model.probabilities(items), model.probabilities(items, window=40, margin=30), atol=1e-4)
+
+
+def test_piece_cache_stays_small_and_right(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 4000)
+    own = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for k in range(30):
+        text = " ".join(f"word{i}" for i in range(k, k + 12))
+        ids, _ = own.encode(next(text_slices(pa.array([text]))))
+        assert ids.tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(own.known) + len(own.older) < 60
