@@ -6,6 +6,9 @@ returns rows with the columns of `documents`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,24 @@ from loadcheck.llm.staging import staged
 
 #: The least share of a text's letters that its main language must have.
 LEAST_LANGUAGE_SHARE = 0.5
+#: The columns that stages work on. All others are only passed on.
+WORKED_ON = ("doc_id", "text", "lang", "source")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def passing_columns_on(stage: Stage) -> Stage:
+    """Give a stage's other columns names of their own while it works, so that none is replaced."""
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in WORKED_ON else f"_passed_on_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(names).toDF(*docs.columns)
+
+    return apart
 
 
+@passing_columns_on
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those in which no known language prevails.
 
@@ -29,12 +48,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(f"lang_pred != '{language.UNKNOWN}' and score >= {LEAST_LANGUAGE_SHARE}").select(docs.columns)
 
 
+@passing_columns_on
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose lines are mostly bad."""
     model = quality.sample(docs, table(spark, sf_dir, "labels"))
     return quality.grade(docs, model).where("score >= 0.5").select(docs.columns)
 
 
+@passing_columns_on
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: one with the smallest doc_id, null being the largest.
 
@@ -50,6 +71,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return single.unionByName(repeated.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
+@passing_columns_on
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep, cut or leave out documents as the mix of sources takes them."""
     return mixing.take_words(mixing.mix_sources(docs, SOURCE_WEIGHTS, whole_rows=True))
