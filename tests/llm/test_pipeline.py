@@ -35,3 +35,26 @@ def test_unlabelled_documents_with_letters_stay(spark):
     texts = ["clean words", "été", "日本", "123 !!", "", None]
     docs = spark.createDataFrame([(i, t, None, "web") for i, t in enumerate(texts)], COLUMNS)
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2}
+
+
+def test_stages_pass_other_columns_on(spark, scratch_dir):
+    # Made up for the test: documents with columns named like those that the stages add.
+    added = ["score", "_key", "row", "lang_pred", "size", "a.b"]
+    text = ["the cat sat on the mat and looked at the dog. ", "der hund lief durch den wald und sah die katze. "]
+    rows = [(i, "\n".join(f"{text[i % 2]}{words(f'w{i}x', 12)}" for _ in range(1 + i % 4)), ["en", "de"][i % 2], f"s{i % 3}", *[i] * 6) for i in range(60)]
+    docs = spark.createDataFrame([*rows, rows[5]], f"{COLUMNS}, " + ", ".join(f"`{c}` long" for c in added))
+    spark.createDataFrame([(i, int(i % 9 > 0)) for i in range(60)], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+        found = docs.collect()
+        assert docs.columns == [*COLUMNS.replace(" long", "").replace(" string", "").split(", "), *added], name
+        assert found and all(r[4:] == (r.doc_id,) * 6 for r in found), name
+    pieces = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert {r.doc_id for r in pieces} <= set(range(60)) and len(pieces) > 20
+
+
+def test_no_documents_give_no_pieces(spark, scratch_dir):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
