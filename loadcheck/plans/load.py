@@ -59,6 +59,7 @@ from pyspark.sql import types as T
 from loadcheck.functions.snapshot import generate_snapshot_id
 from loadcheck.functions.text import quote_name
 from loadcheck.functions.typed import sql_string
+from loadcheck.operators.fingerprint import fingerprint_value
 from loadcheck.sources import csvread
 from loadcheck.sources.declarations import Declaration, lookup_all
 from loadcheck.sources.options import DROPMALFORMED, FAILFAST, CsvDialect, resolve_dialect
@@ -346,11 +347,19 @@ def loaded_rows(parsed: ParsedFiles, declaration: Declaration, loads: DataFrame)
     return rows.where(f"{_READ} AND {_KEPT}").selectExpr(*stamped)
 
 
+class VerificationFailed(RuntimeError):
+    """A destination does not hold what its loads should have left there."""
+
+
 def run_load_requests(
-    ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None = None
+    ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None = None, verify: bool = False
 ) -> DataFrame:
     """Run every request in ``requests``; one outcome row per request.
 
+    With ``verify``, each destination is read back after its write, and its fingerprint over all
+    columns compared with that of the rows that should stand there; a difference raises
+    :class:`VerificationFailed` and leaves the loads in place.
+
     Returns ``load_id, status, rows_written`` from a run-log table written in the
     warehouse, so the result does not depend on the staged data, which is dropped.
     """
@@ -368,7 +377,13 @@ def run_load_requests(
 
     def write(target: str) -> None:
         loads = standing_loads(log.where(F.col("target_table") == target))
-        warehouse.insert(target, loaded_rows(parsed, declared[target], loads), overwrite=anew[target])
+        batch = loaded_rows(parsed, declared[target], loads)
+        names = declared[target].column_names
+        if verify:
+            expected = fingerprint_value(batch if anew[target] else warehouse.read(target).unionByName(batch), names, names)
+        warehouse.insert(target, batch, overwrite=anew[target])
+        if verify and fingerprint_value(warehouse.read(target), names, names) != expected:
+            raise VerificationFailed(f"{target!r} differs from its loads")
 
     _in_parallel(write, list(anew))
     parsed.drop()

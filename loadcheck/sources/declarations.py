@@ -88,6 +88,20 @@ def destination_schema(declarations: DataFrame, name: str, exclude: Sequence[str
     return rows.select("position", "column_name", "data_type", "nullable")
 
 
+DECLARED_COLUMNS = (
+    "target_table STRING, position INT, column_name STRING, data_type STRING, nullable BOOLEAN, partition_column BOOLEAN"
+)
+
+
+def declare(table: DataFrame, name: str, required: Sequence[str] = (), partition_columns: Sequence[str] = ()) -> DataFrame:
+    """A declaration of ``name`` with the columns and types that a stored table has."""
+    rows = [
+        (name, i, f.name, f.dataType.simpleString(), f.name not in required, f.name in partition_columns)
+        for i, f in enumerate(table.schema.fields, 1)
+    ]
+    return table.sparkSession.createDataFrame(rows, DECLARED_COLUMNS)
+
+
 def lookup(declarations: DataFrame, name: str) -> Declaration | None:
     """The declaration of one destination, or None when it is not declared.
 

@@ -20,6 +20,7 @@ one from the batch.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import threading
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcheck.functions.text import quote_name
+from loadcheck.session import ensure_checkpoint_dir
 from loadcheck.sources.declarations import Declaration
 
 NAME_PROPERTY = "loadcheck.name"
@@ -38,6 +40,8 @@ COLUMNS_PROPERTY = "loadcheck.columns"
 REQUIRED_PROPERTY = "loadcheck.required"
 #: Follows a destination's name while new content takes its place.
 REPLACED = "__replaced"
+#: Database of the tables that loads keep for themselves.
+WORKING = "loadcheck_runs."
 
 _OVERWRITE_MODE_LOCK = threading.Lock()
 
@@ -202,10 +206,14 @@ class Warehouse:
         table = self.spark.table(self.identifier(name))
         return table.select(*[quote_name(c) for c in self.columns(name)])
 
+    def stored(self, name: str) -> DataFrame:
+        """The stored rows in the physical order of their columns."""
+        return self.spark.table(self.identifier(name))
+
     # ------------------------------------------------------------------ writes
     def align(self, name: str, batch: DataFrame) -> DataFrame:
         """Batch columns by name in the table's physical order; missing ones null."""
-        table = self.spark.table(self.identifier(name))
+        table = self.stored(name)
         exact = set(batch.columns)
         lower = {c.lower(): c for c in batch.columns}
         cols = []
@@ -324,7 +332,65 @@ class Warehouse:
         return WriteOutcome(LOADED, rows_written=rows, batch_rows=rows)
 
 
-class CatalogTables(Warehouse):
+class BorrowedTables(Warehouse):
+    """Destinations that the loader neither made nor can rename, and working tables of its own.
+
+    An overwrite first writes the whole new content to a working table.  A failure up to there
+    leaves every old row in place.  Then the destination takes the new content; if that breaks
+    off, the next access to the destination finds the working table and completes the overwrite.
+    Names that begin with ``loadcheck_runs.`` are working tables.
+    """
+
+    def __init__(self, spark: SparkSession, own: Warehouse | None = None):
+        self.spark = spark
+        self.own = own or Warehouse(spark, f"{ensure_checkpoint_dir(spark)}/loadcheck", "loadcheck")
+
+    def found(self, name: str) -> bool:
+        raise NotImplementedError
+
+    def replace(self, name: str, content: DataFrame) -> None:
+        """Overwrite a destination with rows in its own columns, whatever a stop may leave."""
+        raise NotImplementedError
+
+    def _pending(self, name: str) -> str:
+        return f"{WORKING}pending_{hashlib.sha256(name.encode()).hexdigest()[:24]}"
+
+    def _complete_overwrite(self, name: str) -> None:
+        pending = self._pending(name)
+        if self.own.exists(pending):
+            self.replace(name, self.own.read(pending))
+            self.own.drop(pending)
+
+    def exchange(self, name: str, content: DataFrame) -> None:
+        pending = self._pending(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.own.identifier(pending)}")
+        self.own.create_from(pending, self.align(name, content))
+        self._complete_overwrite(name)
+
+    def exists(self, name: str) -> bool:
+        if name.startswith(WORKING):
+            return self.own.exists(name)
+        if not self.found(name):
+            return False
+        self._complete_overwrite(name)
+        return True
+
+    def read(self, name: str) -> DataFrame:
+        return self.own.read(name) if name.startswith(WORKING) else super().read(name)
+
+    def create_from(self, name: str, batch: DataFrame, partition_columns: Sequence[str] = (), count: bool = False) -> int | None:
+        if name.startswith(WORKING):
+            return self.own.create_from(name, batch, partition_columns, count)
+        return super().create_from(name, batch, partition_columns, count)
+
+    def drop(self, name: str) -> None:
+        if name.startswith(WORKING):
+            self.own.drop(name)
+        else:
+            super().drop(name)
+
+
+class CatalogTables(BorrowedTables):
     """Any tables of the session's catalog as destinations, whoever created them.
 
     A destination's name is the table's name, ``database.table`` or ``table``.  Its columns
@@ -332,13 +398,10 @@ class CatalogTables(Warehouse):
     required.
     """
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
     def identifier(self, name: str) -> str:
         return ".".join(quote_name(part) for part in name.split("."))
 
-    def exists(self, name: str) -> bool:
+    def found(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.identifier(name))
 
     def required(self, name: str) -> list[str]:
@@ -350,13 +413,6 @@ class CatalogTables(Warehouse):
     def _ensure_database(self, name: str) -> None:
         """Databases of other owners are not created here."""
 
-    def exchange(self, name: str, content: DataFrame) -> None:
-        """Replace everything in a table with Spark's own overwrite, which keeps the table's
-        format, location and properties."""
-        self._balanced(name, self.align(name, content)).write.insertInto(self.identifier(name), overwrite=True)
-
-    def replace_rows(self, name: str, batch: DataFrame, column: str, value: str) -> WriteOutcome:
-        """Only for a partition column: a table can't be overwritten with its own rows."""
-        if column not in self.partition_columns(name):
-            raise ValueError(f"{column!r} is no partition column of {name!r}")
-        return super().replace_rows(name, batch, column, value)
+    def replace(self, name: str, content: DataFrame) -> None:
+        """Spark's own overwrite, which keeps the table's format, location and properties."""
+        self._balanced(name, content).write.insertInto(self.identifier(name), overwrite=True)
