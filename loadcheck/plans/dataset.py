@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loadcheck.functions.snapshot import generate_snapshot_id
 from loadcheck.operators.columns import drop_columns, row_concat, select_columns, stamp_snapshot
 from loadcheck.operators.duplicates import approx_distinct_rows_by, duplicate_rows_by
+from loadcheck.operators.entries import daily_balances, one_copy_of_each
 from loadcheck.operators.fingerprint import fingerprint
 from loadcheck.operators.ordering import numbered, partition_report
 from loadcheck.plans import verify
@@ -324,6 +325,12 @@ def snapshot_id_generate(spark: SparkSession, folder: str, suffix: str | None =
     return stamp_snapshot(csv_scan(spark, folder), started, SNAPSHOT)
 
 
+def account_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's balance at the end of each booking day, repeated loads counted once."""
+    entries = Dataset(spark, folder).table("ledger_entries")
+    return daily_balances(one_copy_of_each(entries, [SNAPSHOT, "entry_id"]))
+
+
 # ---------------------------------------------------------------------------- landing zone
 
 

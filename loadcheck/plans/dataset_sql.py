@@ -95,3 +95,15 @@ RESENT_FILES_SQL = (
     "WINDOW w AS (PARTITION BY feed, t ORDER BY arrived_at, file_name)) "
     "SELECT feed, file_name, resent_of, n_lines FROM r WHERE rk > 1"
 )
+
+_ENTRY_NULLS = " + ".join(f"({c} IS NULL)::INT" for c in LEDGER_COLUMNS)
+_ENTRY_ORDER = ", ".join(f"{c} NULLS FIRST" for c in LEDGER_COLUMNS)
+LEDGER_WITHOUT_COPIES_SQL = (
+    f"SELECT {', '.join(LEDGER_COLUMNS)} FROM ledger_entries QUALIFY row_number() OVER "
+    f"(PARTITION BY snapshot_id, entry_id ORDER BY {_ENTRY_NULLS}, {_ENTRY_ORDER}) = 1"
+)
+ACCOUNT_BALANCES_SQL = (
+    f"WITH e AS ({LEDGER_WITHOUT_COPIES_SQL}), d AS (SELECT account_ref, upper(currency) AS currency, booked_on, "
+    "count(*) AS n_entries, sum(coalesce(amount, 0))::DECIMAL(28,2) AS movement FROM e GROUP BY ALL) "
+    "SELECT *, (sum(movement) OVER (PARTITION BY account_ref, currency ORDER BY booked_on NULLS FIRST))::DECIMAL(38,2) AS balance FROM d"
+)

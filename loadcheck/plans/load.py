@@ -46,6 +46,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import operator
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -119,17 +120,23 @@ def _declared_partitions(declared: dict[str, Declaration]) -> F.Column:
     return expr if expr is not None else F.lit(None).cast("array<string>")
 
 
+def _faults(declared: dict[str, Declaration]) -> dict[str, F.Column]:
+    """What can be wrong with a request for an existing destination, whatever its source holds."""
+    partitions = F.coalesce(F.col("partition_columns"), F.array().cast("array<string>"))
+    return {
+        "write_mode": F.col("_lc_mode").isNull(),
+        "partition_columns": partitions != _declared_partitions(declared),
+        "num_partitions": F.coalesce(F.col("num_partitions") < 1, F.lit(False)),
+        "target_exists": F.coalesce(F.col("_lc_mode") == "errorifexists", F.lit(False)),
+    }
+
+
 def _pre_status(declared: dict[str, Declaration]) -> F.Column:
     """Outcome fixed before reading, or null when the source must be read."""
-    mode = F.col("_lc_mode")
-    partitions_ok = F.coalesce(F.col("partition_columns"), F.array().cast("array<string>")) == _declared_partitions(declared)
     return (
         F.when(~F.col("target_table").isin(list(declared)), F.lit(MISSING_TARGET))
-        .when(mode.isNull(), F.lit(FAILED))
-        .when(~partitions_ok, F.lit(FAILED))
-        .when(F.col("num_partitions").isNotNull() & (F.col("num_partitions") < 1), F.lit(FAILED))
-        .when(mode == "ignore", F.lit(IGNORED))
-        .when(mode == "errorifexists", F.lit(FAILED))
+        .when(reduce(operator.or_, _faults(declared).values()), F.lit(FAILED))
+        .when(F.col("_lc_mode") == "ignore", F.lit(IGNORED))
     )
 
 
@@ -144,7 +151,7 @@ def _source_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _request_files(lines: DataFrame, requests: DataFrame, carry: Sequence[str]) -> DataFrame:
+def request_files(lines: DataFrame, requests: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per (request, landed file) it reads: ``carry`` columns, feed, file_name.
 
     Folder paths are expanded against the list of landed files first (a small table, one
@@ -217,10 +224,9 @@ def _plans(spark: SparkSession, requests: DataFrame) -> tuple[DataFrame, dict[st
     return spark.createDataFrame(list(dialects.values()), schema), schemas
 
 
-def _with_outcomes_known(ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None) -> DataFrame:
+def known_requests(ctx: LoadContext, requests: DataFrame, start: _dt.datetime | None) -> DataFrame:
     """Requests with the columns that the steps below need; ``_lc_pre`` is the outcome where
     it is known before reading, else null."""
-    declared = [n for n in lookup_all(ctx.declarations) if ctx.warehouse.exists(n)]
     generated = generate_snapshot_id(start or _dt.datetime.now(_dt.timezone.utc))
     columns = (
         _LOAD, "target_table", "source_path", "with_header", "snapshot_column", "snapshot_id", "write_mode",
@@ -235,8 +241,16 @@ def _with_outcomes_known(ctx: LoadContext, requests: DataFrame, start: _dt.datet
         F.col("snapshot_column").alias("_lc_stamp_column"),
         stamp.alias("_lc_stamp_value"),
     )
-    declarations = lookup_all(ctx.declarations)
-    return requests.withColumn("_lc_pre", _pre_status({n: declarations[n] for n in declared}))
+    return requests.withColumn("_lc_pre", _pre_status(_existing(ctx)))
+
+
+def _existing(ctx: LoadContext) -> dict[str, Declaration]:
+    return {n: d for n, d in lookup_all(ctx.declarations).items() if ctx.warehouse.exists(n)}
+
+
+def request_faults(ctx: LoadContext) -> dict[str, F.Column]:
+    """Causes of failure that lie in the request, each with a condition on :func:`known_requests`."""
+    return _faults(_existing(ctx))
 
 
 @dataclass
@@ -275,7 +289,7 @@ class ParsedFiles:
 
 
 def parse_request_files(ctx: LoadContext, to_read: DataFrame) -> ParsedFiles:
-    """Parse every file that the requests read (rows of :func:`_with_outcomes_known`)."""
+    """Parse every file that the requests read (rows of :func:`known_requests`)."""
     spark, warehouse = ctx.spark, ctx.warehouse
     run = uuid.uuid4().hex[:12]
     declared = lookup_all(ctx.declarations)
@@ -285,15 +299,15 @@ def parse_request_files(ctx: LoadContext, to_read: DataFrame) -> ParsedFiles:
     ways = ["_lc_sep", "_lc_multiline", "_lc_extra", "_lc_skey"]
     carry = [_LOAD, "_lc_stamp_column", "_lc_stamp_value", "_lc_header", "_lc_csv_mode"]
     files_name, lines_name = f"loadcheck_runs.files_{run}", f"loadcheck_runs.lines_{run}"
-    warehouse.create_from(files_name, _request_files(ctx.lines, to_read, carry + ways).withColumn(_BRANCH, F.xxhash64(*ways)))
-    request_files = warehouse.read(files_name)
-    once = request_files.select("feed", "file_name", _BRANCH).distinct()
+    warehouse.create_from(files_name, request_files(ctx.lines, to_read, carry + ways).withColumn(_BRANCH, F.xxhash64(*ways)))
+    by_request = warehouse.read(files_name)
+    once = by_request.select("feed", "file_name", _BRANCH).distinct()
     lines = ctx.lines.select("feed", "file_name", "line_no", "line").join(once, ["feed", "file_name"])
     warehouse.create_from(lines_name, lines, [_BRANCH])
     lines = warehouse.read(lines_name)
 
     per_target: dict[str, list[DataFrame]] = {}
-    for way in request_files.select(_BRANCH, *ways).distinct().collect():
+    for way in by_request.select(_BRANCH, *ways).distinct().collect():
         target, exclude = schemas[way._lc_skey]
         schema = declared[target].schema(exclude)
         dialect = CsvDialect(sep=way._lc_sep, multiline=way._lc_multiline, extra=tuple(map(tuple, json.loads(way._lc_extra))))
@@ -304,10 +318,10 @@ def parse_request_files(ctx: LoadContext, to_read: DataFrame) -> ParsedFiles:
     records = {target: f"loadcheck_runs.records_{run}_{i}" for i, target in enumerate(per_target)}
     # One job per destination; they are independent, so they run side by side.
     _in_parallel(lambda t: warehouse.create_from(records[t], reduce(DataFrame.unionByName, per_target[t])), list(records))
-    return ParsedFiles(warehouse, request_files, records, [*records.values(), files_name, lines_name])
+    return ParsedFiles(warehouse, by_request, records, [*records.values(), files_name, lines_name])
 
 
-def _outcomes(requests: DataFrame, parsed: ParsedFiles) -> DataFrame:
+def request_outcomes(requests: DataFrame, parsed: ParsedFiles) -> DataFrame:
     """Each request's outcome and batch size, before anything is written."""
     lacking = F.col("kept") & (F.size("missing") > 0)
     counts = parsed.counts().groupBy(_LOAD).agg(
@@ -364,10 +378,10 @@ def run_load_requests(
     warehouse, so the result does not depend on the staged data, which is dropped.
     """
     warehouse = ctx.warehouse
-    requests = _with_outcomes_known(ctx, requests, start)
+    requests = known_requests(ctx, requests, start)
     parsed = parse_request_files(ctx, requests.where(F.col("_lc_pre").isNull()))
     log_name = f"loadcheck_runs.outcomes_{uuid.uuid4().hex[:12]}"
-    warehouse.create_from(log_name, _outcomes(requests, parsed))
+    warehouse.create_from(log_name, request_outcomes(requests, parsed))
     log = warehouse.read(log_name)
 
     # One write per destination, equal to running its loaded requests in order.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.text import quote_name
 from loadcheck.operators.columns import stamp_snapshot
+from loadcheck.operators.entries import one_copy_of_each
 from loadcheck.operators.fingerprint import fingerprint
 from loadcheck.plans import verify
 from loadcheck.plans.load import LoadContext, request_row, run_load_requests
@@ -181,6 +182,16 @@ def reload_snapshot(
     return ctx.warehouse.read(target)
 
 
+def repair_double_loads(warehouse: Warehouse, target: str, keys: Sequence[str] = ("snapshot_id", "entry_id")) -> DataFrame:
+    """Leave one copy of each entry of a load in ``target``; returns its rows afterwards.
+
+    The repaired rows take the destination's place at once, so a stop leaves it as it was or
+    fully repaired, and repairing again changes nothing.
+    """
+    warehouse.exchange(target, one_copy_of_each(warehouse.read(target), keys))
+    return warehouse.read(target)
+
+
 QUARANTINE_SCHEMA = "source_file STRING, record STRING, reason STRING"
 
 

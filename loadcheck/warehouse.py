@@ -38,6 +38,7 @@ from loadcheck.sources.declarations import Declaration
 NAME_PROPERTY = "loadcheck.name"
 COLUMNS_PROPERTY = "loadcheck.columns"
 REQUIRED_PROPERTY = "loadcheck.required"
+MARK_PROPERTY = "loadcheck.mark"
 #: Follows a destination's name while new content takes its place.
 REPLACED = "__replaced"
 #: Database of the tables that loads keep for themselves.
@@ -259,8 +260,12 @@ class Warehouse:
             finally:
                 conf.set(key, previous)
 
-    def exchange(self, name: str, content: DataFrame) -> None:
-        """Replace everything a destination holds.
+    def mark(self, name: str) -> str | None:
+        """What the last exchange of a destination's content left as its mark."""
+        return (self._properties(name) or {}).get(MARK_PROPERTY)
+
+    def exchange(self, name: str, content: DataFrame, mark: str | None = None) -> None:
+        """Replace everything a destination holds, and its ``mark`` along with it.
 
         The new content is written to a table of its own, which then takes the
         destination's name; only then are the old rows dropped.  If the write fails, the
@@ -270,6 +275,8 @@ class Warehouse:
         target, old = self.identifier(name), self.identifier(f"{name}{REPLACED}")
         fresh = self.identifier(f"{name}__fresh_{uuid.uuid4().hex[:12]}")
         properties = self._table_properties(name, self.columns(name), self.required(name))
+        if mark is not None:
+            properties += f", {_sql_string(MARK_PROPERTY)} = {_sql_string(mark)}"
         self.spark.sql(f"CREATE TABLE {fresh} LIKE {target} USING parquet TBLPROPERTIES ({properties})")
         try:
             self._balanced(name, self.align(name, content)).write.insertInto(fresh)

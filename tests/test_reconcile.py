@@ -4,8 +4,9 @@ import datetime
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from loadcheck.plans import reconcile
+from loadcheck.plans import aftermath, reconcile, resume
 from loadcheck.plans.load import LoadContext, run_load_requests
 from loadcheck.sources.declarations import lookup_all
 from loadcheck.warehouse import Warehouse
@@ -104,3 +105,81 @@ def test_verification_counts_the_rows_of_each_destination(queue):
     found = {r.expectation_id: (r.status, r.destination_rows) for r in reconcile.verify_standing(ctx, expectations).collect()}
     # An empty table hashes its header alone: "id" is 3355.
     assert found == {1: ("mismatch", 3), 2: ("error", 3), 3: ("match", 0), 4: ("error", None)}
+
+
+def test_causes_of_failed_requests(queue):
+    ctx, requests, outcomes, _ = queue
+    found = {tuple(r) for r in aftermath.explain_failures(ctx, requests, outcomes).collect()}
+    assert found == {
+        (6, "num_partitions", None, None, None, None),
+        (7, "target_exists", None, None, None, None),
+        (8, "missing_target", None, None, None, None),
+        (9, "source_path", None, None, None, None),
+        (10, "required_null", "id", 1, "d.csv", 1),
+        (11, "malformed", None, 1, "d.csv", 1),
+    }
+
+
+def test_missing_files_are_loaded_later(queue):
+    ctx, requests, outcomes, _ = queue
+    # Made up for the test: a header in another order, a quoted line break, and bad records.
+    more = [(1, '﻿NAME;"id"'), (2, 'Jo;"5'), (3, '6";x'), (4, ""), (5, '"a;b";7'), (6, "8")]
+    more = [(i, line.replace('"id"', "ID")) for i, line in more]
+    lines = ctx.spark.createDataFrame([("late", "f.csv", i, line) for i, line in more], ctx.lines.schema)
+    late = LoadContext(ctx.spark, ctx.warehouse, ctx.declarations, ctx.lines.unionByName(lines))
+    missing = reconcile.landing_coverage(late.lines, requests, outcomes).where("state = 'missing'")
+    before = reconcile.standing_rows(ctx).count()
+    got = aftermath.backfill_files(late, missing, {"": TARGET, "other": NUMBERS}, "registry.aside")
+    assert {tuple(r) for r in got.collect()} == {
+        ("people", "a.csv", TARGET, 3, 0),
+        ("other", "d.csv", NUMBERS, 0, 1),
+        ("unread", "e.csv", TARGET, 1, 0),
+        ("late", "f.csv", TARGET, 1, 2),
+    }
+    stored = reconcile.standing_rows(ctx)
+    assert stored.count() == before + 5
+    ids = {r.snapshot_id for r in stored.where("id in ('1', '2', '5', 'a;b')").collect()}
+    assert len(ids) == 3 and all(len(i) == 17 for i in ids)
+    aside = {tuple(r) for r in ctx.warehouse.read("registry.aside").collect()}
+    assert aside == {("other/d.csv", "x,7", "bad_value"), ("late/f.csv", 'Jo;"5\n6";x', "field_count"), ("late/f.csv", "8", "field_count")}
+
+
+def test_a_stopped_queue_stores_each_submission_once(spark, queue, tmp_path, monkeypatch):
+    old, requests, _, _ = queue
+    warehouse = Warehouse(spark, f"{tmp_path}/w", namespace=f"t{uuid.uuid4().hex[:8]}")
+    for declaration in lookup_all(old.declarations).values():
+        warehouse.create(declaration)
+    # A load of the second destination that goes through, so that both are written.
+    more = requests.where("load_id = 10").withColumns({"load_id": F.lit(20).cast("long"), "source_path": F.lit("people/b.csv")})
+    requests = requests.unionByName(more)
+    ctx = LoadContext(spark, warehouse, old.declarations, old.lines.where("file_name != 'b.csv'").unionByName(
+        spark.createDataFrame([("people", "b.csv", 1, "3,4")], old.lines.schema)))
+    calls, exchange, insert = [], warehouse.exchange, warehouse.insert
+
+    def stopping(write, at):
+        def call(*args, **kwargs):
+            calls.append(args[0])
+            if len(calls) == at:
+                raise InterruptedError
+            write(*args, **kwargs)
+            if len(calls) == at + 1:
+                raise InterruptedError
+        return call
+
+    runs = 0
+    for at in (1, 2, 4, 100):
+        calls.clear()
+        monkeypatch.setattr(warehouse, "exchange", stopping(exchange, at))
+        monkeypatch.setattr(warehouse, "insert", stopping(insert, at))
+        try:
+            outcomes = resume.resume_load_requests(ctx, requests, "nightly")
+            break
+        except InterruptedError:
+            runs += 1
+    assert runs > 1
+    for _ in range(2):
+        rows = reconcile.standing_rows(ctx).select("target_table", "id", "snapshot_id").collect()
+        # Requests 3 and 4 are one submission; the overwrite of 2 removed what 1 had loaded.
+        assert sorted(map(tuple, rows)) == [(NUMBERS, "3", "L10"), (TARGET, "3", "L3"), (TARGET, "4", "L2")]
+        outcomes = resume.resume_load_requests(ctx, requests, "nightly")
+    assert {r.load_id: r.rows_written for r in outcomes.collect() if r.status == "loaded"} == {1: 3, 2: 1, 3: 1, 4: 0, 20: 1}

@@ -23,6 +23,7 @@ CASES = [
     (dataset.row_concat_query, q.LEDGER_ROW_TEXT_SQL),
     (dataset.sort_rows_query, q.LEDGER_NUMBERED_SQL),
     (dataset.repartition_rows_query, q.LEDGER_SPREAD_SQL),
+    (dataset.account_balances, q.ACCOUNT_BALANCES_SQL),
     (dataset.resent_files_query, q.RESENT_FILES_SQL),
 ]
 
