@@ -63,10 +63,13 @@ def _splitters(paths: DataFrame, shard_paths: int) -> list[bytes]:
 
 @dataclass
 class _Node:
-    """An open node of one shard; `waiting` has its finished children, which lack its conv_id."""
+    """An open node of one shard: the first `length` bytes of the path at hand.
 
-    key: bytes
-    shared: bool
+    `key` is set for nodes of the skeleton. `waiting` has finished children, which lack its conv_id.
+    """
+
+    length: int
+    key: bytes | None
     conv_id: int | None = None
     n_convs: int = 0
     n_children: int = 0
@@ -81,17 +84,18 @@ class _Shard:
 
     def __init__(self, skeleton: set[bytes]):
         self.skeleton, self.done = skeleton, []
-        self.open = [_Node(b"", True)]
+        self.path = b""
+        self.open = [_Node(0, b"")]
 
     def add(self, path: bytes, n_convs: int, conv_id: int, ids: str) -> None:
-        last = self.open[-1].key
-        same = 0
+        same, last = 0, self.path
         while same < len(last) and last[same : same + STEP] == path[same : same + STEP]:
             same += STEP
         self.close(same)
+        self.path = path
         for end in range(same + STEP, len(path) + 1, STEP):
-            key = path[:end]
-            self.open.append(_Node(key, key in self.skeleton))
+            key = path[:end] if end <= STEP * SPLITTER_TURNS else None
+            self.open.append(_Node(end, key if key in self.skeleton else None))
         node = self.open[-1]
         node.n_convs += n_convs
         node.conv_id = conv_id if node.conv_id is None else min(node.conv_id, conv_id)
@@ -101,8 +105,8 @@ class _Shard:
             node.ends.update(f",{ids}".encode())
 
     def close(self, length: int) -> None:
-        """Finish the open nodes whose keys are longer than `length`."""
-        while len(self.open[-1].key) > length:
+        """Finish the open nodes of more than `length` bytes."""
+        while self.open[-1].length > length:
             node = self.open.pop()
             self._finish(node, self.open[-1])
 
@@ -112,11 +116,11 @@ class _Shard:
         self._finish(root, None)
 
     def _finish(self, node: _Node, above: _Node | None) -> None:
-        if not node.shared:
+        if node.key is None:
             node.n_leaves += node.n_children == 0
-            node.saved += (node.n_convs - 1) * int.from_bytes(node.key[-4:])
+            node.saved += (node.n_convs - 1) * int.from_bytes(self.path[node.length - 4 : node.length])
         ends = node.ends.hexdigest() if node.ends else None
-        row = [node.key if node.shared else None, None, node.conv_id, len(node.key) // STEP, None]
+        row = [node.key, None, node.conv_id, node.length // STEP, None]
         row += [node.n_convs, node.n_children, node.n_leaves, node.saved, ends]
         for child in node.waiting:
             child[4] = node.conv_id
@@ -126,10 +130,10 @@ class _Shard:
             above.conv_id = node.conv_id if above.conv_id is None else min(above.conv_id, node.conv_id)
             above.n_leaves += node.n_leaves
             above.saved += node.saved
-            above.n_children += not node.shared
-        if node.shared:
+            above.n_children += node.key is None
+        if node.key is not None:
             self.done.append(row)
-        elif above.shared:
+        elif above.key is not None:
             row[1] = above.key
             self.done.append(row)
         else:
