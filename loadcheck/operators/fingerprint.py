@@ -11,7 +11,9 @@ stored order, wherever the keys alone would leave it undefined.
 The text is never built.  The plan is:
 
 1. a global sort on (group, K, row text): a range-partitioned shuffle, which also splits a
-   hot key across partitions because the row text is part of the range bounds;
+   hot key across partitions because the row text is part of the range bounds.  Where K holds
+   all of C, rows with equal keys have equal texts; then only the keys are shuffled, and the
+   text is made after the sort;
 2. ``mapInArrow`` over the sorted partitions: each Arrow batch is reduced with vectorized
    NumPy to polynomial summaries ``(h, p)`` per group segment (see
    :mod:`loadcheck.functions.polyhash`), and a partition emits one summary per group it
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcheck.functions import polyhash
-from loadcheck.functions.text import column, header_text, row_text
+from loadcheck.functions.text import column, header_text, quote_name, row_text
 
 # Ship the hashing code to Python workers by value: they need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[polyhash.__name__])
@@ -115,7 +117,8 @@ def _summaries(n_groups: int):
     return run
 
 
-def _merged(header: str) -> F.Column:
+def _merged(header: str, order: Sequence[str] = ORDER) -> F.Column:
+    """The summary ``(h, p)`` of a header followed by a group's summaries in ``order``."""
     h0, p0 = polyhash.text_summary(header)
     step = (
         "named_struct('h', CAST(pmod(CAST(acc.h AS DECIMAL(20,0)) * CAST(x.p AS DECIMAL(20,0)) + x.h, "
@@ -123,8 +126,8 @@ def _merged(header: str) -> F.Column:
         "4294967296) AS BIGINT))"
     )
     return F.expr(
-        f"aggregate(array_sort(collect_list(struct({', '.join(ORDER)}, h, p))), "
-        f"named_struct('h', CAST({h0} AS BIGINT), 'p', CAST({p0} AS BIGINT)), (acc, x) -> {step}).h"
+        f"aggregate(array_sort(collect_list(struct({', '.join(order)}, h, p))), "
+        f"named_struct('h', CAST({h0} AS BIGINT), 'p', CAST({p0} AS BIGINT)), (acc, x) -> {step})"
     )
 
 
@@ -132,6 +135,33 @@ def _signed(h: F.Column) -> F.Column:
     return F.when(h >= F.lit(2**31), h - F.lit(2**32)).otherwise(h).cast("int")
 
 
+def _text_follows(df: DataFrame, names: Sequence[str], keys: Sequence[str]) -> bool:
+    """Whether rows with equal sort keys have equal texts. Zero and minus zero sort alike, but read differently."""
+    exact = (T.StringType, T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType)
+    return set(names) <= set(keys) and all(isinstance(df.schema[n].dataType, exact) for n in names)
+
+
+def _partition_summaries(df: DataFrame, names: Sequence[str], keys: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Summaries of the sorted rows: one for each group in each partition that holds rows of it."""
+    for n in [*names, *keys, *groups]:
+        if n not in df.columns:
+            raise ValueError(f"no column {n!r}")
+    group_names = [f"_lc_g{i}" for i in range(len(groups))]
+    key_names = {k: f"_lc_k{i}" for i, k in enumerate(dict.fromkeys(keys))}
+    kept = [column(n).alias(a) for n, a in [*zip(groups, group_names, strict=True), *key_names.items()]]
+    text_follows = _text_follows(df, names, keys)
+    staged = df.select(*kept) if text_follows else df.select(*kept, row_text(df, names).alias(TEXT))
+    ordered = staged.orderBy(*[F.col(c).asc_nulls_first() for c in staged.columns])
+    text = row_text(ordered, [key_names[n] for n in names]).alias(TEXT) if text_follows else TEXT
+    texts = ordered.select(*group_names, text)
+    summary_schema = T.StructType(
+        [T.StructField(g, staged.schema[g].dataType) for g in group_names]
+        + [T.StructField(c, T.IntegerType()) for c in ORDER]
+        + [T.StructField(c, T.LongType()) for c in ("n", "h", "p")]
+    )
+    return texts.mapInArrow(_summaries(len(groups)), summary_schema)
+
+
 def fingerprint(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -147,42 +177,39 @@ def fingerprint(
     """
     names = list(columns) if columns is not None else list(df.columns)
     keys = list(order_by) if order_by is not None else names
-    groups = list(by or [])
     if not names:
         raise ValueError("fingerprint needs at least one hashed column")
     if not keys:
         raise ValueError("fingerprint needs at least one sort key")
-    for n in [*names, *keys, *groups]:
-        if n not in df.columns:
-            raise ValueError(f"no column {n!r}")
-
-    group_cols = [column(g).alias(f"_lc_g{i}") for i, g in enumerate(groups)]
-    key_cols = [column(k).alias(f"_lc_k{i}") for i, k in enumerate(keys)]
-    staged = df.select(*group_cols, *key_cols, row_text(df, names).alias(TEXT))
-    order = [f"_lc_g{i}" for i in range(len(groups))] + [f"_lc_k{i}" for i in range(len(keys))] + [TEXT]
-    ordered = staged.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    summary_fields = [T.StructField(f"_lc_g{i}", staged.schema[f"_lc_g{i}"].dataType) for i in range(len(groups))]
-    summary_schema = T.StructType(
-        summary_fields
-        + [T.StructField(c, T.IntegerType()) for c in ORDER]
-        + [T.StructField(c, T.LongType()) for c in ("n", "h", "p")]
-    )
-    summaries = ordered.select(*[f"_lc_g{i}" for i in range(len(groups))], TEXT).mapInArrow(
-        _summaries(len(groups)), summary_schema
-    )
-    merged = _merged(header_text(names))
-    if not groups:
+    summaries = _partition_summaries(df, names, keys, by or [])
+    merged = _merged(header_text(names))["h"]
+    if not by:
         return summaries.agg(merged.alias("_lc_h")).select(_signed(F.col("_lc_h")).alias("fingerprint"))
-    out = summaries.groupBy(*[f"_lc_g{i}" for i in range(len(groups))]).agg(
-        F.sum("n").alias("n_rows"), merged.alias("_lc_h")
-    )
-    return out.select(
-        *[F.col(f"_lc_g{i}").alias(g) for i, g in enumerate(groups)],
-        "n_rows",
-        _signed(F.col("_lc_h")).alias("fingerprint"),
+    grouped = summaries.groupBy(*[F.col(f"_lc_g{i}").alias(g) for i, g in enumerate(by)])
+    return grouped.agg(F.sum("n").alias("n_rows"), merged.alias("_lc_h")).select(
+        *map(column, by), "n_rows", _signed(F.col("_lc_h")).alias("fingerprint")
     )
 
 
+def block_summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What :func:`joined_fingerprints` needs of each block of rows: ``by`` columns, ``n_rows``, ``h``, ``p``.
+
+    Rows are sorted on ``columns``, which are hashed as well.
+    """
+    grouped = _partition_summaries(df, columns, columns, by).groupBy(*[F.col(f"_lc_g{i}").alias(g) for i, g in enumerate(by)])
+    return grouped.agg(F.sum("n").alias("n_rows"), _merged("").alias("_lc_s")).select(*map(column, by), "n_rows", "_lc_s.h", "_lc_s.p")
+
+
+def joined_fingerprints(blocks: DataFrame, columns: Sequence[str], by: Sequence[str], block: str) -> DataFrame:
+    """Fingerprints of the groups ``by`` from the summaries of their blocks, without their rows.
+
+    Blocks follow each other in ascending order of the column ``block``, null first.
+    """
+    order = [f"{quote_name(block)} IS NOT NULL", quote_name(block)]
+    found = blocks.groupBy(*map(column, by)).agg(F.sum("n_rows").alias("n_rows"), _merged(header_text(columns), order)["h"].alias("_lc_h"))
+    return found.select(*map(column, by), "n_rows", _signed(F.col("_lc_h")).alias("fingerprint"))
+
+
 def fingerprint_value(df: DataFrame, columns=None, order_by=None) -> int:
     """The fingerprint as a Python int (one small action)."""
     return fingerprint(df, columns, order_by).collect()[0]["fingerprint"]

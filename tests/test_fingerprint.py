@@ -112,3 +112,13 @@ def test_groups_spanning_arrow_batches(spark):
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[0] or "", r[1], "_".join(str(x) for x in r if x is not None).encode()))
     text = "snapshot_id_n_t" + "".join("_".join(str(x) for x in r if x is not None) for r in ordered)
     assert whole == java_hash(text)
+
+
+def test_only_sort_keys_are_shuffled_where_they_fix_the_text(spark):
+    df = spark.createDataFrame([(2, "b", 0.0), (1, "a", -0.0)], "k int, v string, x double")
+    for names, keys, texts in ((["v"], ["k", "v"], 0), (["k", "v"], ["k"], 1), (["x"], ["x"], 1)):
+        plan = fingerprint(df, names, keys)._jdf.queryExecution().optimizedPlan().toString()
+        below_sort = plan[plan.index("Sort [") :].split("\n", 1)[1]
+        assert below_sort.count("_lc_text") == texts
+    zeros = spark.createDataFrame([(0.0,), (-0.0,), (0.0,)], "x double")
+    assert fingerprint_value(zeros.repartition(3)) == java_hash("x-0.00.00.0")

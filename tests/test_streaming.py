@@ -80,3 +80,23 @@ def test_stream_fingerprints_equal_batch(spark, data_dir, scratch_dir):
     streamed = fingerprints.run_fingerprint_stream(spark, warehouse, source, os.path.join(scratch_dir, "p"))
     want = fingerprint(spark.read.parquet(source), by=["snapshot_id"])
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_batch_reads_only_the_blocks_that_it_touches(spark, scratch_dir, monkeypatch):
+    # Made up for the test: loads of many blocks, one without an id, rows without a number.
+    rows = [(None if i % 50 == 0 else i * 37 - 9000, f"t{i % 9}", [None, "a", "b"][i % 3]) for i in range(900)]
+    source, progress = os.path.join(scratch_dir, "appends"), os.path.join(scratch_dir, "p")
+    kind = "n long, title string, snapshot_id string"
+    spark.createDataFrame(rows, kind).coalesce(1).write.parquet(source)
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "wh"), namespace=f"t{uuid.uuid4().hex[:8]}")
+    fingerprints.run_fingerprint_stream(spark, warehouse, source, progress)
+
+    read = []
+    summarize = fingerprints.block_summaries
+    monkeypatch.setattr(fingerprints, "block_summaries", lambda df, *args: read.append(df.count()) or summarize(df, *args))
+    spark.createDataFrame([(-5, "new", "a"), (-5, "new", "a")], kind).coalesce(1).write.mode("append").parquet(source)
+    streamed = fingerprints.run_fingerprint_stream(spark, warehouse, source, progress)
+    block = [r for r in rows if r[2] == "a" and r[0] is not None and -4096 <= r[0] < 0]
+    assert read == [len(block) + 2]
+    want = fingerprint(spark.read.parquet(source), by=["snapshot_id"])
+    assert set(map(tuple, streamed.collect())) == set(map(tuple, want.collect()))
