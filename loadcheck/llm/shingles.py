@@ -39,6 +39,9 @@ PARITY_WORDS = 8
 FREQUENT = 200_000
 #: Ids of documents that are sent to every worker at most; more are joined by a shuffle.
 SENT_IDS = 1_000_000
+#: One document of so many is looked at for entries that very many sets share; an entry found so
+#: often there is dealt out to many tasks. MOST_HOT bounds what is broadcast.
+HOT_SAMPLE, HOT_FINDS, MOST_HOT = 32, 1_000, 100_000
 #: What one false candidate costs, in entries of the index.
 CANDIDATE_COST = 30.0
 #: The part of a set that is assumed to be frequent in the corpus (passages that many share).
@@ -202,16 +205,36 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), each, f"doc_id {kind}, n_shingles long, node long, sketch binary, parity array<long>, frequent array<long>")
 
 
-def _index(docs: DataFrame, width: int, percent: int, bands: list[Band], frequent: np.ndarray) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((bands, frequent))
+def _index(docs: DataFrame, width: int, percent: int, bands: list[Band], frequent: np.ndarray, hot: np.ndarray) -> DataFrame:
+    """(entry, node, spread) for each entry of each document's set; `spread` is 0, or the node where the entry is hot."""
+    shared = docs.sparkSession.sparkContext.broadcast((bands, frequent, hot))
 
     def each(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batch.column("text")):
             codes, bounds = shingle_sets(texts, width)
-            owner, entry = index_entries(codes, bounds, shared.value[0], percent, shared.value[1])
-            yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(set_codes(codes, bounds)[owner])], ["entry", "node"])
+            bands, frequent, hot = shared.value
+            owner, entry = index_entries(codes, bounds, bands, percent, frequent)
+            node, spread = set_codes(codes, bounds)[owner], np.zeros(len(entry), np.int64)
+            if len(hot):
+                spread = np.where(hot[np.minimum(np.searchsorted(hot, entry), len(hot) - 1)] == entry, node, 0)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (entry, node, spread)], ["entry", "node", "spread"])
 
-    return map_batches(docs.select("text"), each, "entry long, node long")
+    return map_batches(docs.select("text"), each, "entry long, node long, spread long")
+
+
+def _shared_entries(docs: DataFrame, width: int, percent: int, bands: list[Band], frequent: np.ndarray) -> DataFrame:
+    """(entry, node), each once, for the entries that several sets share.
+
+    All sets of an entry meet in one task to tell whether there are several. Hot entries needn't:
+    they are kept unseen, and which entries count as hot changes the work, but not the result."""
+    few = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(HOT_SAMPLE)) == 0)
+    found = _index(few, width, percent, bands, frequent, np.zeros(0, np.int64)).groupBy("entry").count()
+    hot = found.where(F.col("count") >= HOT_FINDS).orderBy(F.desc("count"), "entry").limit(MOST_HOT)
+    hot = np.sort(np.array([r.entry for r in hot.collect()], np.int64))
+    together = Window.partitionBy("entry", "spread")
+    several = (F.min("node").over(together) != F.max("node").over(together)) | (F.col("spread") != 0)
+    index = _index(docs, width, percent, bands, frequent, hot).withColumn("several", several)
+    return staged(index.where("several").select("entry", "node").distinct())
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -271,17 +294,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     frequent = described.select(F.explode("frequent").alias("code")).groupBy("code").count().orderBy(F.desc("count"), "code").limit(FREQUENT)
     frequent = np.sort(np.array([r.code for r in frequent.collect()], np.int64).view(np.uint64))
     bands = allocate(sizes, percent)
-    by_entry = Window.partitionBy("entry")
-    shared = _apart(_index(docs, width, percent, bands, frequent).withColumn("root", F.col("node"))).distinct()
+    shared = _shared_entries(docs, width, percent, bands, frequent)
+    shared = _apart(shared.withColumn("root", F.col("node")), 0)
     links = None
     for turn in range(3):
-        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node")).over(by_entry)["node"]
-        pairs = shared.select(F.least("node", hub).alias("a"), F.greatest("node", hub).alias("b"))
+        pairs = shared.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         found = _similar(pairs.where("a != b").distinct(), nodes, docs, width, percent)
         links = staged(found if links is None else found.unionByName(links))
         group = staged(components(links))
         rooted = shared.select("entry", "node").join(group, "node", "left")
-        shared = _apart(rooted.withColumn("root", F.coalesce("root", "node")))
+        shared = _apart(rooted.withColumn("root", F.coalesce("root", "node")), turn + 1)
     shared = shared.join(nodes.select("node", "n_shingles", "parity"), "node")
     left, right = (shared.select("entry", *[F.col(c).alias(f"{c[0]}{end}") for c in ("node", "root", "parity")], F.col("n_shingles").alias(f"size_{end}")) for end in ("a", "b"))
     close = f"({_differing_bits()}) * {100 + percent} <= {100 - percent} * (size_a + size_b)"
@@ -296,8 +318,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _apart(shared: DataFrame) -> DataFrame:
-    """Index entries that hold sets of different groups (root)."""
-    by_entry = Window.partitionBy("entry")
-    mixed = shared.withColumn("_mixed", F.min("root").over(by_entry) != F.max("root").over(by_entry))
-    return staged(mixed.where("_mixed").drop("_mixed"))
+def _apart(shared: DataFrame, turn: int) -> DataFrame:
+    """Index entries that hold sets of different groups (root), each with one of its sets (hub).
+
+    Entries are summed up where they lie and then joined, so one that very many sets share can be split.
+    """
+    hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("hub")
+    entries = shared.groupBy("entry").agg(hub, F.min("root").alias("_first"), F.max("root").alias("_last"))
+    return staged(shared.join(entries.where("_first != _last").select("entry", "hub"), "entry"))

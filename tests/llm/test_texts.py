@@ -88,6 +88,23 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_groups_do_not_depend_on_which_entries_are_dealt_out(spark, monkeypatch):
+    # Made up for the test: a large group of near copies, some exact copies, and other texts.
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(500)}" for _ in range(90)]
+    texts = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(90)] * 2
+    texts += [" ".join(f"v{rng.randrange(500)}" for _ in range(60)) for _ in range(20)]
+    docs, looked_up = documents(spark, texts), []
+    plain = set(map(tuple, shingles.similar_groups(docs).collect()))
+    index = shingles._index
+    monkeypatch.setattr(shingles, "_index", lambda *args: looked_up.append(len(args[-1])) or index(*args))
+    monkeypatch.setattr(shingles, "HOT_SAMPLE", 1)
+    monkeypatch.setattr(shingles, "HOT_FINDS", 50)
+    assert set(map(tuple, shingles.similar_groups(docs).collect())) == plain
+    assert looked_up[0] == 0 and looked_up[1] > 0
+    assert len({component for _, _, component in plain}) == 21
+
+
 def test_the_largest_sets_are_linked(spark):
     text = " ".join(f"w{i}" for i in range(554))  # 551 shingles of four words
     rows = shingles.similar_groups(documents(spark, [text, text + "x"]), width=4, percent=95).collect()
