@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
         .withColumn("_left", budget - F.coalesce(F.sum("_sum").over(by_step), F.lit(0)))
     )
     right = stepped.withColumnsRenamed({"source": "_source", "_step": "_at"})
-    placed = drawn.join(F.broadcast(right) if steps <= 10_000 else right, F.expr("source <=> _source and _step = _at"))
+    placed = drawn.join(right, F.expr("source <=> _source and _step = _at"))
     inner = Window.partitionBy("source").orderBy("_key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     ends_here = (F.col("_left") > 0) & (F.col("_left") < F.col("_sum"))
     within = placed.where(ends_here).withColumn("_part", F.col("_left") - F.coalesce(F.sum("size").over(inner), F.lit(0)))
