@@ -72,6 +72,23 @@ def test_replay_replaces_a_half_written_load_and_spares_others(spark, data_dir,
     assert [r[0] for r in after.where(F.col("snapshot_id").isin(ids)).groupBy("snapshot_id").count().select("count").collect()] == [20] * 3
 
 
+def test_many_small_files_share_a_batch(spark, data_dir, scratch_dir):
+    ctx, ds = staged(spark, os.path.join(data_dir, "sf0.001"), os.path.join(scratch_dir, "wh"))
+    # Made-up landing files of one line each.
+    lines = spark.range(0, 40, 1, 1).select(
+        F.col("id").alias("line_id"), F.lit("made/up").alias("feed"), F.concat(F.lit("f"), F.col("id")).alias("file_name"),
+        F.lit(1).alias("line_no"), F.concat(F.col("id").cast("string"), F.lit("|a title|a ref")).alias("line"),
+        F.to_timestamp_ntz(F.lit("2026-01-01 00:00:00")).alias("arrived_at"),
+    )
+    source = stage_feed(lines, "made/up", os.path.join(scratch_dir, "landing"))
+    before = ctx.warehouse.read(PARTY).count()
+    log = landing.run_feed_stream(ctx, source, CsvDialect(sep="|"), PARTY, os.path.join(scratch_dir, "progress"))
+    assert {e["batch_id"] for e in log} == {0}
+    stored = {r.id: r.snapshot_id for r in ctx.warehouse.read(PARTY).where("title = 'a title'").collect()}
+    assert stored == {e["file_name"][1:]: e["snapshot_id"] for e in log} and len(set(stored.values())) == 40
+    assert ctx.warehouse.read(PARTY).count() == before + 40
+
+
 def test_stream_fingerprints_equal_batch(spark, data_dir, scratch_dir):
     ledger = Dataset(spark, os.path.join(data_dir, "sf0.001")).table("ledger_entries")
     source = os.path.join(scratch_dir, "appends")
