@@ -111,3 +111,12 @@ def test_conversations_round_trip(spark):
     learned = "".join(t or "" for _, _, r, t in turns[: len(said)] if r == "assistant")
     assert read[1].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert read[None].n_turns == 1 and read[None].loss_chars == 0
+
+
+def test_mix_of_whole_rows_stores_no_text(spark, monkeypatch):
+    stored, staged = [], mixing.staged
+    monkeypatch.setattr(mixing, "staged", lambda df: stored.append(df.columns) or staged(df))
+    docs = spark.createDataFrame([(i, f"word {i} " * 9, "ab"[i % 2]) for i in range(40)], "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, [5, 2, 1], whole_rows=True)
+    assert {(r.row.doc_id, r.row.text) for r in mix.collect()} == {(r.doc_id, r.text) for r in docs.collect()}
+    assert stored and not any({"row", "text"} & set(columns) for columns in stored)
