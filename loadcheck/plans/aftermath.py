@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadcheck.functions.text import quote_name
 from loadcheck.operators.ordering import numbered
-from loadcheck.plans.load import LoadContext, known_requests, parse_request_files, request_faults, request_files
+from loadcheck.plans.load import LoadContext, RequestedFiles, known_requests, request_faults, request_sources
 from loadcheck.sources import csvread, sniff
 from loadcheck.sources.declarations import lookup_all
 from loadcheck.sources.options import FAILFAST, CsvDialect
@@ -31,16 +31,16 @@ def explain_failures(ctx: LoadContext, requests: DataFrame, outcomes: DataFrame)
     """
     unloaded = outcomes.where(F.col("status").isin(MISSING_TARGET, FAILED, REJECTED)).select("load_id", "status")
     known = known_requests(ctx, requests, None).join(unloaded, "load_id")
-    found = request_files(ctx.lines, known, ["load_id"]).select("load_id").distinct().withColumn("_found", F.lit(True))
+    found = request_sources(ctx.lines, known, ["load_id"]).select("load_id").distinct().withColumn("_found", F.lit(True))
     faults = request_faults(ctx) | {"source_path": F.col("_found").isNull()}
     causes = F.array_compact(F.array(*[F.when(applies, F.lit(cause)) for cause, applies in faults.items()]))
     causes = F.when(F.col("status") == MISSING_TARGET, F.array(F.lit(MISSING_TARGET))).otherwise(causes)
     known = known.join(found, "load_id", "left").withColumn("_causes", causes)
     in_request = known.select("load_id", F.explode("_causes").alias("cause"))
 
-    parsed = parse_request_files(ctx, known.where(F.size("_causes") == 0).drop("_causes", "_found"))
-    strict = parsed.request_files.where(F.col("_lc_csv_mode") == FAILFAST).select("load_id").distinct()
-    counts = parsed.counts().join(unloaded, "load_id").join(strict.withColumn("_strict", F.lit(True)), "load_id", "left")
+    files = RequestedFiles(ctx, known.where(F.size("_causes") == 0).drop("_causes", "_found"))
+    strict = files.sources.where(F.col("_lc_csv_mode") == FAILFAST).select("load_id").distinct()
+    counts = files.counts().join(unloaded, "load_id").join(strict.withColumn("_strict", F.lit(True)), "load_id", "left")
     malformed = counts.where("status = 'failed' and _strict and bad").select("*", F.lit("malformed").alias("cause"), F.lit(None).cast("string").alias("column_name"))
     lacking = counts.where("status = 'rejected' and kept").select("*", F.lit("required_null").alias("cause"), F.explode("missing").alias("column_name"))
     first = F.min(F.struct("file_name", "line_no"))
@@ -51,7 +51,7 @@ def explain_failures(ctx: LoadContext, requests: DataFrame, outcomes: DataFrame)
     )
     report = f"loadcheck_runs.failures_{uuid.uuid4().hex[:12]}"
     ctx.warehouse.create_from(report, in_request.unionByName(in_records, allowMissingColumns=True))
-    parsed.drop()
+    files.drop()
     columns = ["load_id", "cause", "column_name", "n_records", "first_file", "first_line"]
     return ctx.warehouse.read(report).select(columns)
 

@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from loadcheck.plans.load import (
     LoadContext,
+    RequestedFiles,
     known_requests,
     loaded_rows,
-    parse_request_files,
     request_outcomes,
     standing_loads,
 )
-from loadcheck.sources.declarations import lookup_all
 from loadcheck.warehouse import LOADED, WORKING, Warehouse
 
 #: Columns in which requests may differ and still be one submission.
@@ -70,10 +69,10 @@ def resume_load_requests(ctx: LoadContext, requests: DataFrame, queue: str) -> D
     if not journal.details("decided"):
         start = _dt.datetime.now(_dt.timezone.utc)
         known = known_requests(ctx, requests, start)
-        parsed = parse_request_files(ctx, known.where("_lc_pre is null"))
+        files = RequestedFiles(ctx, known.where("_lc_pre is null"))
         name = f"{WORKING}outcomes_{uuid.uuid4().hex[:12]}"
-        warehouse.create_from(name, request_outcomes(known, parsed))
-        parsed.drop()
+        warehouse.create_from(name, request_outcomes(known, files))
+        files.drop()
         journal.add("decided", f"{name} {start.isoformat()}")
     name, started = journal.details("decided")[0].split()
     log = warehouse.read(name)
@@ -87,9 +86,9 @@ def resume_load_requests(ctx: LoadContext, requests: DataFrame, queue: str) -> D
         if warehouse.mark(target) != queue:
             loads = standing_loads(effective.where(F.col("target_table") == target))
             known = known_requests(ctx, requests, _dt.datetime.fromisoformat(started))
-            parsed = parse_request_files(ctx, known.join(loads.select("load_id"), "load_id", "left_semi"))
-            rows = loaded_rows(parsed, lookup_all(ctx.declarations)[target], loads)
+            files = RequestedFiles(ctx, known.join(loads.select("load_id"), "load_id", "left_semi"))
+            rows = loaded_rows(files, files.declared[target], loads)
             warehouse.exchange(target, rows if targets[target] else warehouse.read(target).unionByName(rows), mark=queue)
-            parsed.drop()
+            files.drop()
         journal.add("written", target)
     return log.select("load_id", "status", F.when(F.col("_lc_first"), F.col("rows_written")).otherwise(0).cast("long").alias("rows_written"))

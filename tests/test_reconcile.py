@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcheck.plans import aftermath, reconcile, resume
-from loadcheck.plans.load import LoadContext, run_load_requests
+from loadcheck.plans.load import LoadContext, RequestedFiles, known_requests, run_load_requests
 from loadcheck.sources.declarations import lookup_all
 from loadcheck.warehouse import Warehouse
 
@@ -73,6 +73,19 @@ def test_every_outcome(queue):
     assert {tuple(r) for r in outcomes.collect()} == {(r[0], *r[-2:]) for r in REQUESTS}
 
 
+def test_folder_requests_are_not_multiplied_by_files(queue):
+    ctx, requests, _, _ = queue
+    # The same folder, requested 20 times and read in two ways.
+    folder = requests.where("load_id = 5").withColumn("write_mode", F.lit("append")).drop("load_id", "csv_options")
+    options = F.when(F.col("load_id") % 2 == 0, F.array(F.struct(F.lit("multiLine").alias("key"), F.lit("true").alias("value"))))
+    many = ctx.spark.range(20).withColumnRenamed("id", "load_id").withColumn("csv_options", options).crossJoin(folder)
+    files = RequestedFiles(ctx, known_requests(ctx, many, None))
+    assert (files.sources.count(), files.files.count(), files.lines.count()) == (20, 2, 4)
+    counted = files.counts().groupBy("load_id").agg(F.sum("n").alias("n"), F.min("file_name").alias("first")).collect()
+    files.drop()
+    assert sorted(map(tuple, counted)) == [(i, 4, "a.csv") for i in range(20)]
+
+
 def test_standing_rows(queue):
     rows = reconcile.standing_rows(queue[0]).select("target_table", "id", "name", "snapshot_id", "n").collect()
     assert sorted(map(tuple, rows)) == [(TARGET, "3", "Cy", "L3", None)] * 2 + [(TARGET, "4", "Di", "L2", None)]
