@@ -117,3 +117,26 @@ def test_a_batch_reads_only_the_blocks_that_it_touches(spark, scratch_dir, monke
     assert read == [len(block) + 2]
     want = fingerprint(spark.read.parquet(source), by=["snapshot_id"])
     assert set(map(tuple, streamed.collect())) == set(map(tuple, want.collect()))
+
+
+def test_listing_a_landing_folder_takes_no_task_for_each_file(spark, data_dir, scratch_dir):
+    ctx, _ = staged(spark, os.path.join(data_dir, "sf0.001"), os.path.join(scratch_dir, "wh"))
+    most = 2 * spark.sparkContext.defaultParallelism
+    # Made-up landing files with one row each.
+    lines = spark.range(most + 40).select(
+        F.col("id").alias("line_id"), F.lit("made/up").alias("feed"), F.concat(F.lit("f"), "id").alias("file_name"),
+        F.lit(1).alias("line_no"), F.concat("id", F.lit("|a|b")).alias("line"),
+        F.to_timestamp_ntz(F.lit("2026-01-01 00:00:00")).alias("arrived_at"),
+    )
+    source = stage_feed(lines.coalesce(1), "made/up", os.path.join(scratch_dir, "landing"))
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "listing")
+    try:
+        log = landing.run_feed_stream(ctx, source, CsvDialect(sep="|"), PARTY, os.path.join(scratch_dir, "progress"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(log) == most + 40 and {e["status"] for e in log} == {"loaded"}
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) <= most
+    assert spark.conf.get(landing.LISTING_TASKS) != str(most)
